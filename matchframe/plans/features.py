@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import features as feat
 from matchframe.plans.history import load_history
-from matchframe.sources.storage import dataset_dir, replace_partitions
+from matchframe.sources.storage import dataset_dir, materialize, replace_partitions
 from matchframe.sources.tables import read_table
 
 
@@ -35,8 +35,14 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25-feature training table (lazy; nothing written)."""
-    return feat.match_features(load_history(spark, data_dir), read_table(spark, data_dir, "team_labels"))
+    """The 25-feature training table.
+
+    The clean history feeds five window and join branches, so it is
+    materialised once in the checkpoint area instead of being recomputed by
+    each branch.
+    """
+    history = materialize(load_history(spark, data_dir))
+    return feat.match_features(history, read_table(spark, data_dir, "team_labels"))
 
 
 def match_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,15 @@ def materialize_if_absent(spark: SparkSession, base: str, build) -> tuple[DataFr
     if built:
         path = write_new_version(build(), base, 1)
     return spark.read.parquet(path), built
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint directory and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint`` but computes the input a
+    single time; the folder lives in the cluster's shared checkpoint area.
+    """
+    spark = df.sparkSession
+    path = f"{_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
