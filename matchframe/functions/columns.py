@@ -103,7 +103,7 @@ def render_date(col: Column | str) -> Column:
 def whole_goals(text: Column | str) -> Column:
     """Goal count from reported text: a trimmed non-negative whole number, optionally ``.0``."""
     s = strip_ws(text)
-    digits = F.regexp_extract(s, r"^(\d+)(\.0+)?$", 1)
+    digits = F.regexp_extract(s, r"^(\d+)(\.0)?$", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
