@@ -17,7 +17,8 @@ from matchframe.functions import parse_fixture_date, render_date, result_from_go
 KEY = ["competition", "season", "match_week", "home_team", "away_team"]
 FORM_N = 5
 # Stands in for a missing date so that undated fixtures sort first within a week.
-_EARLIEST = F.lit("0001-01-01").cast("date")
+def _earliest() -> F.Column:
+    return F.lit("0001-01-01").cast("date")
 
 
 def alias_map(aliases: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def team_week_state(sides: DataFrame, n: int = FORM_N, goals_in_state: bool = Tr
     w = _week_frame(["competition", "season", "team"])
     counted = F.col("counted")
     item = F.when(counted, F.struct(
-        "match_week", F.coalesce("date_value", _EARLIEST).alias("d"), "fixture_id", "outcome"))
+        "match_week", F.coalesce("date_value", _earliest()).alias("d"), "fixture_id", "outcome"))
     recent = _last_n(F.collect_list(item).over(w), n)
     cols = {
         "win_form": F.size(F.filter(recent, lambda x: x.outcome == "W")),
@@ -205,7 +206,7 @@ def weekly_head_to_head(f: DataFrame, n: int = FORM_N, result_col: str = "result
         Window.unboundedPreceding, -1)
     counted = F.col("played") if use_goals else F.col(result_col).isNotNull()
     item = F.when(counted, F.struct(
-        "match_week", F.coalesce("date_value", _EARLIEST).alias("d"), "fixture_id",
+        "match_week", F.coalesce("date_value", _earliest()).alias("d"), "fixture_id",
         F.col(result_col).alias("r"),
         F.col("home_goals").cast("double").alias("hg"), F.col("away_goals").cast("double").alias("ag")))
     recent = _last_n(F.collect_list(item).over(w), n)

@@ -60,15 +60,15 @@ def rank_table(totals: DataFrame, keys: list[str], order: list[F.Column], name:
     return totals.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
-TABLE_SORT = [
-    F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(), F.col("team").asc(),
-]
+def table_sort() -> list[F.Column]:
+    """League table order: points, goal difference, goals scored, then team name."""
+    return [F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(), F.col("team").asc()]
 
 
 def season_standings(history: DataFrame) -> DataFrame:
     """Final table of every competition-season; ranks 1..N are never shared."""
     totals = team_totals(history)
-    ranked = rank_table(totals, ["competition", "season"], TABLE_SORT)
+    ranked = rank_table(totals, ["competition", "season"], table_sort())
     return ranked.select(
         "competition", "season", F.col("rank").cast("int"), "team",
         *[F.col(c).cast("int").alias(c) for c in (

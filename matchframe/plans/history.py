@@ -227,3 +227,89 @@ def month_fixtures(spark: SparkSession, data_dir: str, season: str = "2024-2025"
     return labelled.join(chosen, ["competition", "season", "month_year"], "left_semi").select(
         "match_id", "competition", "date", "home_team", "away_team", "home_goals", "away_goals"
     )
+
+
+# SQL (DuckDB dialect) stating what the history jobs return, over the raw
+# ``match_results`` table; tests compare the jobs with it.
+CLEAN_HISTORY_SQL = r"""
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) AS rn
+    FROM match_results) WHERE rn = 1),
+norm AS (
+  SELECT competition, regexp_replace(season, '^\s+|\s+$', '', 'g') AS s0, match_id, match_week,
+         regexp_replace(match_date, '^\s+|\s+$', '', 'g') AS d0,
+         regexp_replace(home_team, '^\s+|\s+$', '', 'g') AS home_team,
+         regexp_replace(away_team, '^\s+|\s+$', '', 'g') AS away_team,
+         full_time_home_goals AS home_goals, full_time_away_goals AS away_goals,
+         upper(regexp_replace(full_time_result, '^\s+|\s+$', '', 'g')) AS given
+  FROM latest),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(s0, '[0-9]{4}-[0-9]{2}')
+          AND lpad(CAST((TRY_CAST(substr(s0, 1, 4) AS INTEGER) + 1) % 100 AS VARCHAR), 2, '0') = substr(s0, 6, 2)
+         THEN substr(s0, 1, 4) || '-' || CAST(TRY_CAST(substr(s0, 1, 4) AS INTEGER) + 1 AS VARCHAR)
+         ELSE s0 END AS season,
+    CAST(coalesce(try_strptime(d0, '%Y-%m-%d'), try_strptime(d0, '%d/%m/%Y')) AS DATE) AS date
+  FROM norm)
+SELECT competition, season, match_id, match_week, date, home_team, away_team, home_goals, away_goals,
+  CASE WHEN given IN ('H', 'D', 'A') THEN given
+       WHEN home_goals > away_goals THEN 'H' WHEN home_goals < away_goals THEN 'A'
+       WHEN home_goals = away_goals THEN 'D' END AS result
+FROM typed
+WHERE regexp_full_match(season, '[0-9]{4}-[0-9]{4}')
+  AND TRY_CAST(substr(season, 6, 4) AS INTEGER) = TRY_CAST(substr(season, 1, 4) AS INTEGER) + 1
+  AND match_week IS NOT NULL AND home_goals IS NOT NULL AND away_goals IS NOT NULL AND date IS NOT NULL
+"""
+
+TEAM_TOTALS_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+s AS (
+  SELECT competition, season, home_team AS team, home_goals AS gf, away_goals AS ga,
+         CASE result WHEN 'H' THEN 'W' WHEN 'D' THEN 'D' WHEN 'A' THEN 'L' END AS o FROM h
+  UNION ALL
+  SELECT competition, season, away_team, away_goals, home_goals,
+         CASE result WHEN 'A' THEN 'W' WHEN 'D' THEN 'D' WHEN 'H' THEN 'L' END FROM h)
+SELECT competition, season, team, CAST(count(*) AS BIGINT) AS played,
+       CAST(count(*) FILTER (WHERE o = 'W') AS BIGINT) AS wins,
+       CAST(count(*) FILTER (WHERE o = 'D') AS BIGINT) AS draws,
+       CAST(count(*) FILTER (WHERE o = 'L') AS BIGINT) AS losses,
+       CAST(3 * count(*) FILTER (WHERE o = 'W') + count(*) FILTER (WHERE o = 'D') AS BIGINT) AS points,
+       CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against,
+       CAST(sum(gf) - sum(ga) AS BIGINT) AS goal_diff
+FROM s GROUP BY competition, season, team
+"""
+
+SEASON_STANDINGS_SQL = f"""
+WITH t AS ({TEAM_TOTALS_SQL})
+SELECT competition, season,
+       CAST(row_number() OVER (PARTITION BY competition, season
+            ORDER BY points DESC, goal_diff DESC, goals_for DESC, team ASC) AS INTEGER) AS rank,
+       team, CAST(played AS INTEGER) AS played, CAST(wins AS INTEGER) AS wins,
+       CAST(draws AS INTEGER) AS draws, CAST(losses AS INTEGER) AS losses, CAST(points AS INTEGER) AS points,
+       CAST(goals_for AS INTEGER) AS goals_for, CAST(goals_against AS INTEGER) AS goals_against,
+       CAST(goal_diff AS INTEGER) AS goal_diff
+FROM t
+"""
+
+CHAMPIONS_SQL = f"""
+SELECT competition, season, team, points FROM ({SEASON_STANDINGS_SQL}) WHERE rank = 1
+"""
+
+GAMES_PER_WEEK_SQL = f"""
+SELECT competition, match_week, CAST(count(*) AS BIGINT) AS matches
+FROM ({CLEAN_HISTORY_SQL}) GROUP BY competition, match_week
+"""
+
+LATEST_ANCHOR_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}), s AS (SELECT competition, max(season) AS season FROM h GROUP BY competition)
+SELECT s.competition, s.season, max(h.match_week) AS match_week
+FROM s JOIN h ON h.competition = s.competition AND h.season = s.season
+GROUP BY s.competition, s.season
+"""
+
+SEASON_CATALOG_SQL = f"""
+SELECT competition, season,
+       CAST(row_number() OVER (PARTITION BY competition ORDER BY season) - 1 AS INTEGER) AS season_index
+FROM (SELECT DISTINCT competition, season FROM ({CLEAN_HISTORY_SQL}))
+"""

@@ -158,3 +158,15 @@ def refresh_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_feature_table(spark, data_dir).select("fixture_id", "position_gap", "points_gap")
+
+
+# SQL (DuckDB dialect) stating what the result refresh returns.
+DERIVE_RESULT_SQL = """
+SELECT fixture_id,
+       CASE WHEN home_goals > away_goals THEN 'H' WHEN home_goals < away_goals THEN 'A'
+            WHEN home_goals = away_goals THEN 'D' END AS derived_result,
+       CASE WHEN home_goals IS NOT NULL AND away_goals IS NOT NULL THEN
+            CASE WHEN home_goals > away_goals THEN 'H' WHEN home_goals < away_goals THEN 'A' ELSE 'D' END
+            ELSE result END AS refreshed_result
+FROM fixtures
+"""
