@@ -77,9 +77,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned, replacing only the partitions it contains."""
+    """Write ``df`` partitioned, replacing only the partitions it contains.
+
+    Rows are first hash-partitioned by the partition columns so each output
+    folder is written by one task: one file per folder instead of one per
+    task and folder.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
