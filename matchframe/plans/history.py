@@ -313,3 +313,33 @@ SELECT competition, season,
        CAST(row_number() OVER (PARTITION BY competition ORDER BY season) - 1 AS INTEGER) AS season_index
 FROM (SELECT DISTINCT competition, season FROM ({CLEAN_HISTORY_SQL}))
 """
+
+TEAM_ROSTER_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL})
+SELECT DISTINCT competition, season, team FROM (
+  SELECT competition, season, home_team AS team FROM h UNION ALL SELECT competition, season, away_team FROM h)
+"""
+
+TEAM_DICTIONARY_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+t AS (SELECT DISTINCT competition, team FROM (
+  SELECT competition, home_team AS team FROM h UNION ALL SELECT competition, away_team FROM h))
+SELECT competition, team,
+       CAST(row_number() OVER (PARTITION BY competition ORDER BY team) - 1 AS INTEGER) AS label
+FROM t
+"""
+
+NORMALIZE_RESULTS_SQL = """
+SELECT match_id, competition, season, match_week, match_date AS date, home_team, away_team,
+       full_time_home_goals AS home_goals, full_time_away_goals AS away_goals, full_time_result AS result,
+       home_team_points, away_team_points
+FROM match_results
+"""
+
+MONTH_LABEL_SQL = f"""
+SELECT match_id, strftime(date, '%B, %Y') AS month_year FROM ({CLEAN_HISTORY_SQL})
+"""
+
+SEASON_FLOOR_SQL = f"""
+SELECT * FROM ({CLEAN_HISTORY_SQL}) WHERE season >= '2005-2006'
+"""
