@@ -170,3 +170,23 @@ SELECT fixture_id,
             ELSE result END AS refreshed_result
 FROM fixtures
 """
+
+CANONICAL_TEAMS_SQL = r"""
+WITH a AS (SELECT competition, alias, min(team) AS team FROM team_aliases GROUP BY competition, alias),
+f AS (SELECT fixture_id, competition, regexp_replace(home_team, '^\s+|\s+$', '', 'g') AS h,
+             regexp_replace(away_team, '^\s+|\s+$', '', 'g') AS w FROM fixtures)
+SELECT f.fixture_id, coalesce(ah.team, f.h) AS home_team, coalesce(aw.team, f.w) AS away_team,
+       ah.team IS NOT NULL AS home_mapped, aw.team IS NOT NULL AS away_mapped
+FROM f LEFT JOIN a ah ON ah.competition = f.competition AND ah.alias = f.h
+       LEFT JOIN a aw ON aw.competition = f.competition AND aw.alias = f.w
+"""
+
+NORMALIZE_DATES_SQL = r"""
+WITH d AS (
+  SELECT fixture_id, CAST(coalesce(
+           try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y/%m/%d'),
+           try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d'),
+           try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%d/%m/%Y')) AS DATE) AS date_value
+  FROM fixtures)
+SELECT fixture_id, date_value, strftime(date_value, '%Y/%m/%d') AS date_text FROM d
+"""
