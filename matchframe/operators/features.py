@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchframe.operators.evaluation import ordinal_index
 from matchframe.operators.standings import team_matches, team_roster
 
 FORM_N = 5
@@ -96,9 +97,102 @@ def running_totals(history: DataFrame) -> DataFrame:
     return fold_sides(side_state(history), cols)
 
 
-def match_position(history: DataFrame) -> DataFrame:
+def match_position(history: DataFrame, roster_limit: int = 256) -> DataFrame:
     """Each side's league position just before the match, among all the season's teams.
 
+    Seasons whose roster has at most ``roster_limit`` teams pair every match
+    with the roster (fan-out bounded by ``roster_limit``); larger seasons use
+    an exact count of teams ahead over a dyadic decomposition of the table
+    order, whose size grows with ``matches x log(matches)`` instead of
+    ``matches x teams``. Both give identical ranks.
+    """
+    sizes = team_roster(history).groupBy("competition", "season").agg(F.count("*").alias("_teams"))
+    tagged = history.join(sizes, ["competition", "season"])
+    small = tagged.filter(F.col("_teams") <= roster_limit).drop("_teams")
+    large = tagged.filter(F.col("_teams") > roster_limit).drop("_teams")
+    return _positions_by_roster(small).unionByName(_positions_by_count(large))
+
+
+def _positions_by_count(history: DataFrame) -> DataFrame:
+    """Exact positions as 1 + the number of teams whose table key is ahead, without pairing teams.
+
+    1. Every state a team passes through in a season (start, then after
+       each match) gets an integer code increasing with table order (points,
+       goal difference, goals scored, then name reversed); codes are numbered
+       per season in points blocks, so no task sorts a whole season.
+    2. Each match moves its two teams from one code to another: an event of
+       weight -1 at the old code and +1 at the new one; every roster team
+       starts with +1 at its zero state.
+    3. "Codes above q" splits into at most B dyadic code ranges (B bits);
+       events are added to all B ranges that contain them, and each side
+       asks the ranges that make up "above its code" for the running sum of
+       events strictly before its match in (date, match_id) order.
+    Running sums are taken per date block plus an offset from earlier dates,
+    so windows never span more than one day of one range.
+    """
+    cs = F.concat_ws("\u0001", "competition", "season")
+    sides = team_matches(history).withColumn("cs", cs)
+    upto = Window.partitionBy("cs", "team").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    gd = F.col("goals_for") - F.col("goals_against")
+    walked = sides.select(
+        "cs", "team", "venue", *_ORDER,
+        F.sum("points").over(upto).alias("pa"), F.sum(gd).over(upto).alias("ga_"),
+        F.sum("goals_for").over(upto).alias("fa"),
+        F.col("points").alias("dp"), gd.alias("dg"), F.col("goals_for").alias("df"),
+    ).withColumns({
+        "pb": F.col("pa") - F.col("dp"), "gb": F.col("ga_") - F.col("dg"), "fb": F.col("fa") - F.col("df"),
+    })
+    zero = sides.select("cs", "team").distinct().select(
+        "cs", "team", F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("g"),
+        F.lit(0).cast("long").alias("f"))
+    states = walked.select("cs", "team", F.col("pa").alias("p"), F.col("ga_").alias("g"),
+                           F.col("fa").alias("f")).unionByName(zero).distinct()
+    coded = ordinal_index(states, "cs", ["p"], ["g", "f", F.col("team").desc()], name="code")
+    codes = coded.select("cs", "team", "p", "g", "f", "code")
+    with_codes = walked.join(
+        codes.withColumnsRenamed({"p": "pb", "g": "gb", "f": "fb", "code": "cb"}), ["cs", "team", "pb", "gb", "fb"]
+    ).join(codes.withColumnsRenamed({"p": "pa", "g": "ga_", "f": "fa", "code": "ca"}),
+           ["cs", "team", "pa", "ga_", "fa"])
+    bits = max(1, int(codes.agg(F.max("code")).first()[0] or 0).bit_length())
+    start_date = F.lit("0001-01-01").cast("date")
+    events = with_codes.select(
+        "cs", "date", "match_id", F.lit(1).alias("kind"),
+        F.inline(F.array(F.struct(F.col("cb").alias("c"), F.lit(-1).alias("w")),
+                         F.struct(F.col("ca").alias("c"), F.lit(1).alias("w")))),
+    ).unionByName(
+        codes.join(zero.select("cs", "team", "p", "g", "f"), ["cs", "team", "p", "g", "f"], "left_semi").select(
+            "cs", start_date.alias("date"), F.lit(-1).cast("long").alias("match_id"), F.lit(1).alias("kind"),
+            F.col("code").alias("c"), F.lit(1).alias("w"))
+    )
+    levels = F.sequence(F.lit(0), F.lit(bits - 1))
+    ev = events.select("cs", "date", "match_id", "kind", "w", F.explode(levels).alias("l"), "c").select(
+        "cs", "l", F.expr("shiftright(c, l)").alias("node"), "date", "match_id", "kind", "w",
+        F.lit(None).cast("string").alias("venue"))
+    qs = with_codes.select("cs", "date", "match_id", "venue", F.col("cb").alias("q"), F.explode(levels).alias("l"))
+    qs = qs.filter(F.expr("shiftright(q, l) % 2 = 0")).select(
+        "cs", "l", F.expr("shiftright(q, l) + 1").alias("node"), "date", "match_id",
+        F.lit(0).alias("kind"), F.lit(0).alias("w"), "venue")
+    allrows = ev.unionByName(qs)
+    day_totals = allrows.groupBy("cs", "l", "node", "date").agg(F.sum("w").alias("dw"))
+    earlier = Window.partitionBy("cs", "l", "node").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = day_totals.select("cs", "l", "node", "date",
+                                F.coalesce(F.sum("dw").over(earlier), F.lit(0)).alias("off"))
+    same_day = Window.partitionBy("cs", "l", "node", "date").orderBy("match_id", "kind").rowsBetween(
+        Window.unboundedPreceding, 0)
+    asked = allrows.withColumn("within", F.sum("w").over(same_day)).filter(F.col("kind") == 0)
+    ahead = asked.join(offsets, ["cs", "l", "node", "date"]).groupBy("match_id", "venue").agg(
+        F.sum(F.col("off") + F.col("within")).alias("ahead"))
+    pos = with_codes.select("match_id", "venue").join(ahead, ["match_id", "venue"], "left").select(
+        "match_id", "venue", (F.coalesce("ahead", F.lit(0)) + 1).cast("int").alias("position"))
+    return pos.groupBy("match_id").agg(
+        F.first(F.when(F.col("venue") == "home", F.col("position")), ignorenulls=True).alias("home_position"),
+        F.first(F.when(F.col("venue") == "away", F.col("position")), ignorenulls=True).alias("away_position"),
+    )
+
+
+def _positions_by_roster(history: DataFrame) -> DataFrame:
+    """Positions for seasons with small rosters: every match is paired with its season's roster.
+
     Ranking at a point in time depends on teams not playing, so every match
     is paired with its season's roster. Each roster team's totals just before
     the match come from an as-of lookup: query rows and played-match rows

@@ -90,8 +90,11 @@ def test_match_position_against_brute_force(spark):
          for m, w, d, h, a, hg, ag in rows],
         "competition string, season string, match_id long, match_week int, date date, home_team string, "
         "away_team string, home_goals int, away_goals int, result string")
-    got = {r.match_id: (r.home_position, r.away_position) for r in feat.match_position(df).collect()}
-    assert got == _brute_positions(rows)
+    expected = _brute_positions(rows)
+    for limit in (64, 0):  # roster pairing, then the exact count of teams ahead
+        got = {r.match_id: (r.home_position, r.away_position)
+               for r in feat.match_position(df, roster_limit=limit).collect()}
+        assert got == expected
 
 
 # Made-up pages for the extraction tests.
