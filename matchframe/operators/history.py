@@ -82,24 +82,35 @@ def _is_bad() -> F.Column:
     return F.col("bad_season") | F.col("null_week") | F.col("null_goals") | F.col("bad_date")
 
 
-def clean_history(raw: DataFrame) -> DataFrame:
-    """The clean match history ``H``: one valid row per match, columns of ``HISTORY_COLUMNS``."""
-    return _normalized(latest_deliveries(raw)).filter(~_is_bad()).select(*HISTORY_COLUMNS)
+def normalized_latest(raw: DataFrame) -> DataFrame:
+    """Latest delivery per match, normalised, with its quarantine flags (before filtering)."""
+    return _normalized(latest_deliveries(raw))
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
+def clean_history(raw: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
+    """The clean match history ``H``: one valid row per match, columns of ``HISTORY_COLUMNS``.
+
+    ``normalized`` may pass a stored :func:`normalized_latest` to avoid recomputing it.
+    """
+    latest = normalized_latest(raw) if normalized is None else normalized
+    return latest.filter(~_is_bad()).select(*HISTORY_COLUMNS)
+
+
+def quarantined_rows(raw: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
     """Latest deliveries that fail validation, with every reason they have."""
     reasons = F.array_compact(
         F.array(*[F.when(F.col(r), F.lit(r)) for r in _REASONS])
     )
+    latest = normalized_latest(raw) if normalized is None else normalized
     return (
-        _normalized(latest_deliveries(raw))
+        latest
         .filter(_is_bad())
         .select(*HISTORY_COLUMNS, "ingested_at", F.array_join(reasons, ",").alias("reason"))
     )
 
 
-def history_quality(raw: DataFrame) -> DataFrame:
+def history_quality(raw: DataFrame, normalized: DataFrame | None = None,
+                    with_quarantined: bool = False) -> DataFrame:
     """Per competition: what ingesting found in the raw results.
 
     Raw-row counts and repeat counts come from one aggregate over the raw
@@ -113,7 +124,8 @@ def history_quality(raw: DataFrame) -> DataFrame:
         F.sum("versions").alias("distinct_rows"),
         F.count_if(F.col("versions") > 1).alias("corrected"),
     )
-    kept = _normalized(latest_deliveries(raw)).groupBy("competition").agg(
+    latest = normalized_latest(raw) if normalized is None else normalized
+    kept = latest.groupBy("competition").agg(
         F.count_if(
             F.col("date").isNotNull()
             & (F.col("ingested_at") > F.timestamp_add("DAY", F.lit(LATE_AFTER_DAYS), F.col("date").cast("timestamp")))
@@ -121,6 +133,7 @@ def history_quality(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("goal_result").isNotNull() & (F.col("result") != F.col("goal_result"))).alias("contradicting"),
         *[F.count_if(F.col(r)).alias(r) for r in _REASONS],
         F.count_if(~_is_bad()).alias("written"),
+        F.count_if(_is_bad()).alias("quarantined"),
     )
     return (
         raw_counts.join(distinct_counts, "competition", "left")
@@ -134,10 +147,18 @@ def history_quality(raw: DataFrame) -> DataFrame:
             "contradicting",
             *_REASONS,
             "written",
+            *(["quarantined"] if with_quarantined else []),
         )
     )
 
 
+def ingest_report(quality: DataFrame) -> DataFrame:
+    """Counts an ingest reports per competition: read, repeated, corrected, quarantined, written."""
+    return quality.select(
+        "competition", F.col("raw_rows").alias("read"), F.col("exact_repeats").alias("repeated"),
+        "corrected", "quarantined", "written")
+
+
 def normalize_results(raw: DataFrame) -> DataFrame:
     """Raw columns renamed into the match schema, every row kept as delivered."""
     return raw.select(

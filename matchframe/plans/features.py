@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators import features as feat
-from matchframe.plans.history import load_history
+from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
 from matchframe.sources.storage import dataset_dir, materialize, replace_partitions
 from matchframe.sources.tables import read_table
 
@@ -64,3 +64,90 @@ def h2h_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return h2h.groupBy("competition").agg(
         F.count_if(met).alias("with_meeting"), F.count_if(~met).alias("without_meeting")
     )
+
+
+# SQL (DuckDB dialect) stating what the match-regime jobs return.
+_SIDES_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+s AS (
+  SELECT match_id, competition, season, date, 'home' AS venue, home_team AS team,
+         home_goals AS gf, away_goals AS ga,
+         CASE result WHEN 'H' THEN 'W' WHEN 'D' THEN 'D' WHEN 'A' THEN 'L' END AS o FROM h
+  UNION ALL
+  SELECT match_id, competition, season, date, 'away', away_team, away_goals, home_goals,
+         CASE result WHEN 'A' THEN 'W' WHEN 'D' THEN 'D' WHEN 'H' THEN 'L' END FROM h)
+"""
+
+ROLLING_FORM_SQL = _SIDES_SQL + """,
+f AS (
+  SELECT match_id, venue,
+         coalesce(sum(CASE WHEN o = 'W' THEN 1 ELSE 0 END) OVER w, 0) AS wf,
+         coalesce(sum(CASE WHEN o = 'D' THEN 1 ELSE 0 END) OVER w, 0) AS df,
+         coalesce(sum(CASE WHEN o = 'L' THEN 1 ELSE 0 END) OVER w, 0) AS lf
+  FROM s
+  WINDOW w AS (PARTITION BY competition, season, team ORDER BY date, match_id
+               ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING))
+SELECT match_id,
+  CAST(max(CASE WHEN venue = 'home' THEN wf END) AS INTEGER) AS home_win_form,
+  CAST(max(CASE WHEN venue = 'home' THEN df END) AS INTEGER) AS home_draw_form,
+  CAST(max(CASE WHEN venue = 'home' THEN lf END) AS INTEGER) AS home_loss_form,
+  CAST(max(CASE WHEN venue = 'away' THEN wf END) AS INTEGER) AS away_win_form,
+  CAST(max(CASE WHEN venue = 'away' THEN df END) AS INTEGER) AS away_draw_form,
+  CAST(max(CASE WHEN venue = 'away' THEN lf END) AS INTEGER) AS away_loss_form
+FROM f GROUP BY match_id
+"""
+
+RUNNING_TOTALS_SQL = _SIDES_SQL + """,
+f AS (
+  SELECT match_id, venue,
+         coalesce(sum(CASE o WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END) OVER w, 0) AS p,
+         coalesce(sum(gf) OVER w, 0) AS gf_, coalesce(sum(ga) OVER w, 0) AS ga_
+  FROM s
+  WINDOW w AS (PARTITION BY competition, season, team ORDER BY date, match_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT match_id,
+  CAST(max(CASE WHEN venue = 'home' THEN p END) AS INTEGER) AS home_points,
+  CAST(max(CASE WHEN venue = 'away' THEN p END) AS INTEGER) AS away_points,
+  CAST(max(CASE WHEN venue = 'home' THEN gf_ END) AS INTEGER) AS home_team_goals_for,
+  CAST(max(CASE WHEN venue = 'home' THEN ga_ END) AS INTEGER) AS home_team_goals_against,
+  CAST(max(CASE WHEN venue = 'home' THEN gf_ - ga_ END) AS INTEGER) AS home_team_goal_diff,
+  CAST(max(CASE WHEN venue = 'away' THEN gf_ END) AS INTEGER) AS away_team_goals_for,
+  CAST(max(CASE WHEN venue = 'away' THEN ga_ END) AS INTEGER) AS away_team_goals_against,
+  CAST(max(CASE WHEN venue = 'away' THEN gf_ - ga_ END) AS INTEGER) AS away_team_goal_diff
+FROM f GROUP BY match_id
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+m AS (
+  SELECT match_id, competition, date, home_team, away_team, result,
+         home_goals, away_goals, least(home_team, away_team) AS t1, greatest(home_team, away_team) AS t2
+  FROM h),
+f AS (
+  SELECT match_id, home_team, t1,
+    count(*) OVER w AS k,
+    coalesce(sum(CASE WHEN (result = 'H' AND home_team = t1) OR (result = 'A' AND away_team = t1)
+                      THEN 1 ELSE 0 END) OVER w, 0) AS w1,
+    coalesce(sum(CASE WHEN result = 'D' THEN 1 ELSE 0 END) OVER w, 0) AS dr,
+    coalesce(sum(CASE WHEN (result = 'H' AND home_team = t2) OR (result = 'A' AND away_team = t2)
+                      THEN 1 ELSE 0 END) OVER w, 0) AS w2,
+    sum(CASE WHEN home_team = t1 THEN home_goals ELSE away_goals END) OVER w AS g1,
+    sum(CASE WHEN home_team = t1 THEN away_goals ELSE home_goals END) OVER w AS g2
+  FROM m
+  WINDOW w AS (PARTITION BY competition, t1, t2 ORDER BY date, match_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING))
+SELECT match_id,
+  CAST(CASE WHEN home_team = t1 THEN w1 ELSE w2 END AS INTEGER) AS h2h_home_wins,
+  CAST(dr AS INTEGER) AS h2h_draws,
+  CAST(CASE WHEN home_team = t1 THEN w2 ELSE w1 END AS INTEGER) AS h2h_away_wins,
+  CASE WHEN k = 0 THEN 0.0 WHEN home_team = t1 THEN g1 / k ELSE g2 / k END AS home_avg_h2h_goals,
+  CASE WHEN k = 0 THEN 0.0 WHEN home_team = t1 THEN g2 / k ELSE g1 / k END AS away_avg_h2h_goals
+FROM f
+"""
+
+H2H_COVERAGE_SQL = f"""
+WITH x AS ({HEAD_TO_HEAD_SQL}), h AS ({CLEAN_HISTORY_SQL})
+SELECT h.competition,
+  CAST(count(*) FILTER (WHERE h2h_home_wins + h2h_draws + h2h_away_wins > 0) AS BIGINT) AS with_meeting,
+  CAST(count(*) FILTER (WHERE h2h_home_wins + h2h_draws + h2h_away_wins = 0) AS BIGINT) AS without_meeting
+FROM x JOIN h USING (match_id) GROUP BY h.competition
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from matchframe.operators import history as hist
 from matchframe.operators import standings as st
-from matchframe.sources.storage import dataset_dir, replace_partitions
+from matchframe.sources.storage import dataset_dir, materialize, replace_partitions
 from matchframe.sources.tables import read_table
 
 HISTORY_SCHEMA = T.StructType([
@@ -42,17 +42,13 @@ def ingest_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons, and a per-competition count report. Returns ``H`` as written.
     """
     raw = raw_results(spark, data_dir)
+    # The deduplicated, normalised deliveries feed three outputs: aggregate the raw rows once.
+    latest = materialize(hist.normalized_latest(raw))
     out = dataset_dir(spark, data_dir, "history")
-    replace_partitions(hist.clean_history(raw), out, ["competition", "season"])
-    quarantine = hist.quarantined_rows(raw)
+    replace_partitions(hist.clean_history(raw, latest), out, ["competition", "season"])
+    quarantine = hist.quarantined_rows(raw, latest)
     quarantine.write.mode("overwrite").parquet(dataset_dir(spark, data_dir, "history_quarantine"))
-    report = hist.history_quality(raw).select(
-        "competition", F.col("raw_rows").alias("read"), F.col("exact_repeats").alias("repeated"),
-        "corrected",
-        (F.col("bad_season") + F.col("null_week") + F.col("null_goals") + F.col("bad_date")).alias("reasons"),
-        (F.col("raw_rows") - F.col("exact_repeats") - F.col("written")).alias("dropped"),
-        "written",
-    )
+    report = hist.ingest_report(hist.history_quality(raw, latest, with_quarantined=True))
     report.write.mode("overwrite").parquet(dataset_dir(spark, data_dir, "history_report"))
     return spark.read.schema(HISTORY_SCHEMA).parquet(out).select(*hist.HISTORY_COLUMNS)
 
@@ -343,3 +339,60 @@ SELECT match_id, strftime(date, '%B, %Y') AS month_year FROM ({CLEAN_HISTORY_SQL
 SEASON_FLOOR_SQL = f"""
 SELECT * FROM ({CLEAN_HISTORY_SQL}) WHERE season >= '2005-2006'
 """
+
+TEAM_MATCHES_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+s AS (
+  SELECT match_id, 'home' AS venue, competition, season, match_week, date, home_team AS team,
+         away_team AS opponent, home_goals AS goals_for, away_goals AS goals_against,
+         CASE result WHEN 'H' THEN 'W' WHEN 'D' THEN 'D' WHEN 'A' THEN 'L' END AS outcome FROM h
+  UNION ALL
+  SELECT match_id, 'away', competition, season, match_week, date, away_team, home_team, away_goals, home_goals,
+         CASE result WHEN 'A' THEN 'W' WHEN 'D' THEN 'D' WHEN 'H' THEN 'L' END FROM h)
+SELECT *, CAST(CASE outcome WHEN 'W' THEN 3 WHEN 'D' THEN 1 WHEN 'L' THEN 0 END AS INTEGER) AS points FROM s
+"""
+
+LAST_N_SEASONS_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+k AS (SELECT competition, season, row_number() OVER (PARTITION BY competition ORDER BY season DESC) AS r
+      FROM (SELECT DISTINCT competition, season FROM h))
+SELECT h.match_id, h.competition, h.season FROM h JOIN k USING (competition, season) WHERE k.r <= 4
+"""
+
+SEASON_TABLE_SQL = f"""
+SELECT competition, rank, team, points, wins, draws, losses, goals_for, goals_against, goal_diff
+FROM ({SEASON_STANDINGS_SQL}) WHERE season = '2024-2025'
+"""
+
+WEEK_RESULTS_ORACLE_SQL = f"""
+SELECT match_id, competition, home_team, away_team, result FROM ({CLEAN_HISTORY_SQL})
+WHERE season = '2024-2025' AND match_week = 1
+"""
+
+SEASON_MONTHS_SQL = f"""
+WITH m AS (SELECT competition, season, strftime(date, '%B, %Y') AS month_year, min(date) AS first_date
+           FROM ({CLEAN_HISTORY_SQL}) GROUP BY competition, season, month_year)
+SELECT competition, season, month_year,
+       CAST(row_number() OVER (PARTITION BY competition, season ORDER BY first_date, month_year) - 1 AS INTEGER)
+         AS month_index
+FROM m
+"""
+
+MONTH_FIXTURES_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+m AS (SELECT * FROM ({SEASON_MONTHS_SQL}) WHERE season = '2024-2025' AND month_index = 0)
+SELECT h.match_id, h.competition, h.date, h.home_team, h.away_team, h.home_goals, h.away_goals
+FROM h JOIN m ON h.competition = m.competition AND h.season = m.season
+             AND strftime(h.date, '%B, %Y') = m.month_year
+"""
+
+DATASET_PROFILE_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+t AS (SELECT competition, count(DISTINCT team) AS teams FROM (
+        SELECT competition, home_team AS team FROM h UNION ALL SELECT competition, away_team FROM h)
+      GROUP BY competition)
+SELECT h.competition, CAST(count(*) AS BIGINT) AS matches, CAST(count(DISTINCT season) AS BIGINT) AS seasons,
+       CAST(any_value(t.teams) AS BIGINT) AS teams,
+       list_sort(list(DISTINCT season)) AS season_list, list_sort(list(DISTINCT match_week)) AS week_list
+FROM h JOIN t USING (competition) GROUP BY h.competition
+"""
