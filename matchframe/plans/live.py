@@ -190,3 +190,128 @@ WITH d AS (
   FROM fixtures)
 SELECT fixture_id, date_value, strftime(date_value, '%Y/%m/%d') AS date_text FROM d
 """
+
+# The canonical live fixture list F in SQL: trimmed names through the alias map, one row per key.
+LIVE_FIXTURES_SQL = r"""
+WITH a AS (SELECT competition, alias, min(team) AS team FROM team_aliases GROUP BY competition, alias),
+t AS (SELECT *, regexp_replace(home_team, '^\s+|\s+$', '', 'g') AS h0,
+             regexp_replace(away_team, '^\s+|\s+$', '', 'g') AS a0 FROM fixtures),
+n AS (
+  SELECT t.fixture_id, t.competition, t.season, t.match_week, t.date,
+         coalesce(ah.team, t.h0) AS home_team, coalesce(aw.team, t.a0) AS away_team,
+         t.home_goals, t.away_goals, t.result AS stored_result, t.home_team_label, t.away_team_label
+  FROM t LEFT JOIN a ah ON ah.competition = t.competition AND ah.alias = t.h0
+         LEFT JOIN a aw ON aw.competition = t.competition AND aw.alias = t.a0
+  WHERE t.match_week IS NOT NULL),
+d AS (SELECT * FROM n QUALIFY row_number() OVER (
+        PARTITION BY competition, season, match_week, home_team, away_team ORDER BY fixture_id) = 1)
+SELECT *, home_goals IS NOT NULL AND away_goals IS NOT NULL AS played,
+  CASE WHEN home_goals IS NOT NULL AND away_goals IS NOT NULL THEN
+       CASE WHEN home_goals > away_goals THEN 'H' WHEN home_goals < away_goals THEN 'A' ELSE 'D' END
+       ELSE stored_result END AS result,
+  CAST(coalesce(try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y/%m/%d'),
+                try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d'),
+                try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%d/%m/%Y')) AS DATE) AS date_value
+FROM d
+"""
+
+# Played fixtures from each side's point of view.
+_LIVE_SIDES_SQL = f"""
+f AS ({LIVE_FIXTURES_SQL}),
+s AS (
+  SELECT fixture_id, competition, season, match_week, date_value, home_team AS team,
+         CAST(home_goals AS INTEGER) AS gf, CAST(away_goals AS INTEGER) AS ga FROM f WHERE played
+  UNION ALL
+  SELECT fixture_id, competition, season, match_week, date_value, away_team,
+         CAST(away_goals AS INTEGER), CAST(home_goals AS INTEGER) FROM f WHERE played)
+"""
+
+WEEKLY_POSITION_SQL = f"""
+WITH {_LIVE_SIDES_SQL},
+teams AS (SELECT DISTINCT competition, home_team AS team FROM f UNION SELECT DISTINCT competition, away_team FROM f),
+weeks AS (SELECT DISTINCT competition, match_week FROM f),
+g AS (
+  SELECT t.competition, w.match_week, t.team,
+         coalesce(sum(CASE WHEN s.gf > s.ga THEN 3 WHEN s.gf = s.ga THEN 1 ELSE 0 END), 0) AS points,
+         coalesce(sum(s.gf - s.ga), 0) AS goal_diff, coalesce(sum(s.gf), 0) AS goals_for
+  FROM teams t JOIN weeks w ON w.competition = t.competition
+  LEFT JOIN s ON s.competition = t.competition AND s.team = t.team AND s.match_week < w.match_week
+  GROUP BY t.competition, w.match_week, t.team)
+SELECT competition, match_week, team,
+       CAST(row_number() OVER (PARTITION BY competition, match_week
+            ORDER BY points DESC, goal_diff DESC, goals_for DESC, team) AS INTEGER) AS position,
+       CAST(points AS INTEGER) AS points, CAST(goal_diff AS INTEGER) AS goal_diff,
+       CAST(goals_for AS INTEGER) AS goals_for
+FROM g
+"""
+
+WEEKLY_STATE_SQL = f"""
+WITH {_LIVE_SIDES_SQL},
+q AS (SELECT fixture_id, competition, season, match_week, 'home' AS side, home_team AS team FROM f
+      UNION ALL SELECT fixture_id, competition, season, match_week, 'away', away_team FROM f),
+v AS (
+  SELECT q.fixture_id, q.side, s.gf, s.ga,
+         CASE WHEN s.gf > s.ga THEN 'W' WHEN s.gf = s.ga THEN 'D' ELSE 'L' END AS o,
+         row_number() OVER (PARTITION BY q.fixture_id, q.side
+              ORDER BY s.match_week DESC, s.date_value DESC NULLS LAST, s.fixture_id DESC) AS k
+  FROM q JOIN s ON s.competition = q.competition AND s.season = q.season AND s.team = q.team
+              AND s.match_week < q.match_week),
+a AS (
+  SELECT q.fixture_id, q.side,
+    coalesce(count(*) FILTER (WHERE v.k <= 5 AND v.o = 'W'), 0) AS wf,
+    coalesce(count(*) FILTER (WHERE v.k <= 5 AND v.o = 'D'), 0) AS df,
+    coalesce(count(*) FILTER (WHERE v.k <= 5 AND v.o = 'L'), 0) AS lf,
+    coalesce(sum(CASE v.o WHEN 'W' THEN 3 WHEN 'D' THEN 1 WHEN 'L' THEN 0 END), 0) AS p,
+    coalesce(sum(v.gf), 0) AS gf, coalesce(sum(v.ga), 0) AS ga
+  FROM q LEFT JOIN v ON v.fixture_id = q.fixture_id AND v.side = q.side
+  GROUP BY q.fixture_id, q.side)
+SELECT fixture_id,
+  CAST(max(wf) FILTER (WHERE side = 'home') AS INTEGER) AS home_win_form,
+  CAST(max(df) FILTER (WHERE side = 'home') AS INTEGER) AS home_draw_form,
+  CAST(max(lf) FILTER (WHERE side = 'home') AS INTEGER) AS home_loss_form,
+  CAST(max(wf) FILTER (WHERE side = 'away') AS INTEGER) AS away_win_form,
+  CAST(max(df) FILTER (WHERE side = 'away') AS INTEGER) AS away_draw_form,
+  CAST(max(lf) FILTER (WHERE side = 'away') AS INTEGER) AS away_loss_form,
+  CAST(max(p) FILTER (WHERE side = 'home') AS INTEGER) AS home_points,
+  CAST(max(p) FILTER (WHERE side = 'away') AS INTEGER) AS away_points,
+  CAST(max(gf) FILTER (WHERE side = 'home') AS INTEGER) AS home_team_goals_for,
+  CAST(max(ga) FILTER (WHERE side = 'home') AS INTEGER) AS home_team_goals_against,
+  CAST(max(gf - ga) FILTER (WHERE side = 'home') AS INTEGER) AS home_team_goal_diff,
+  CAST(max(gf) FILTER (WHERE side = 'away') AS INTEGER) AS away_team_goals_for,
+  CAST(max(ga) FILTER (WHERE side = 'away') AS INTEGER) AS away_team_goals_against,
+  CAST(max(gf - ga) FILTER (WHERE side = 'away') AS INTEGER) AS away_team_goal_diff
+FROM a GROUP BY fixture_id
+"""
+
+WEEKLY_HEAD_TO_HEAD_SQL = f"""
+WITH f AS ({LIVE_FIXTURES_SQL}),
+v AS (
+  SELECT q.fixture_id, m.home_goals, m.away_goals,
+         CASE WHEN m.home_goals > m.away_goals THEN 'H' WHEN m.home_goals < m.away_goals THEN 'A' ELSE 'D' END AS r,
+         row_number() OVER (PARTITION BY q.fixture_id
+              ORDER BY m.match_week DESC, m.date_value DESC NULLS LAST, m.fixture_id DESC) AS k
+  FROM f q JOIN f m ON m.competition = q.competition AND m.season = q.season AND m.played
+    AND least(m.home_team, m.away_team) = least(q.home_team, q.away_team)
+    AND greatest(m.home_team, m.away_team) = greatest(q.home_team, q.away_team)
+    AND m.match_week < q.match_week),
+a AS (
+  SELECT f.fixture_id,
+    count(v.r) FILTER (WHERE v.r = 'H') AS hw, count(v.r) FILTER (WHERE v.r = 'D') AS dr,
+    count(v.r) FILTER (WHERE v.r = 'A') AS aw, count(v.r) AS n,
+    sum(v.home_goals) AS hg, sum(v.away_goals) AS ag
+  FROM f LEFT JOIN v ON v.fixture_id = f.fixture_id AND v.k <= 5
+  GROUP BY f.fixture_id)
+SELECT fixture_id, CAST(hw AS INTEGER) AS h2h_home_wins, CAST(dr AS INTEGER) AS h2h_draws,
+       CAST(aw AS INTEGER) AS h2h_away_wins,
+       CASE WHEN n = 0 THEN 0.0 ELSE hg / n END AS home_avg_h2h_goals,
+       CASE WHEN n = 0 THEN 0.0 ELSE ag / n END AS away_avg_h2h_goals
+FROM a
+"""
+
+UNMAPPED_TEAMS_SQL = f"""
+WITH n AS ({CANONICAL_TEAMS_SQL}), f AS (SELECT fixture_id, competition FROM fixtures),
+t AS (SELECT DISTINCT f.competition, n.home_team AS team FROM n JOIN f USING (fixture_id)
+      UNION SELECT DISTINCT f.competition, n.away_team FROM n JOIN f USING (fixture_id))
+SELECT competition, team FROM t
+WHERE NOT EXISTS (SELECT 1 FROM team_labels l WHERE l.competition = t.competition AND l.team = t.team)
+"""
