@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from matchframe.operators import priors as pr
 from matchframe.operators.features import side_state
 from matchframe.operators.history import latest_season
-from matchframe.plans.history import load_history
-from matchframe.plans.live import load_live
+from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
+from matchframe.plans.live import LIVE_FIXTURES_SQL, load_live
 from matchframe.sources.documents import read_documents, stored_competitions, write_documents
 from matchframe.sources.storage import dataset_dir
 
@@ -114,3 +114,60 @@ def carry_forward_goals(spark: SparkSession, data_dir: str) -> DataFrame:
         "fixture_id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in cols],
         F.lit(0.0).alias("home_avg_h2h_goals"), F.lit(0.0).alias("away_avg_h2h_goals"),
     )
+
+
+# SQL (DuckDB dialect) stating what the prior jobs return.
+_KEPT_SQL = f"""
+h AS ({CLEAN_HISTORY_SQL}),
+k AS (SELECT competition, season FROM (SELECT DISTINCT competition, season FROM h)
+      QUALIFY row_number() OVER (PARTITION BY competition ORDER BY season DESC) <= 4),
+kept AS (SELECT h.* FROM h JOIN k USING (competition, season))
+"""
+
+GOAL_CURVE_SQL = f"""
+WITH {_KEPT_SQL},
+s AS (SELECT competition, season, home_team AS team, match_week, home_goals AS gf, away_goals AS ga FROM kept
+      UNION ALL SELECT competition, season, away_team, match_week, away_goals, home_goals FROM kept),
+horizon AS (SELECT competition, max(match_week) AS weeks FROM h GROUP BY competition),
+grid AS (SELECT DISTINCT s.competition, s.team, w.week AS match_week
+         FROM s JOIN horizon USING (competition), range(1, 1000) AS w(week)
+         WHERE w.week <= horizon.weeks),
+per AS (SELECT g.competition, g.team, g.match_week, s.season, sum(s.gf) AS cgf, sum(s.ga) AS cga
+        FROM grid g JOIN s ON s.competition = g.competition AND s.team = g.team AND s.match_week <= g.match_week
+        GROUP BY g.competition, g.team, g.match_week, s.season),
+a AS (SELECT g.competition, g.team, g.match_week, avg(per.cgf) AS gf, avg(per.cga) AS ga, count(per.season) AS n
+      FROM grid g LEFT JOIN per USING (competition, team, match_week)
+      GROUP BY g.competition, g.team, g.match_week)
+SELECT competition, team, CAST(match_week AS INTEGER) AS match_week,
+       round_even(coalesce(gf, 0.0), 2) AS goals_for, round_even(coalesce(ga, 0.0), 2) AS goals_against,
+       round_even(coalesce(gf, 0.0) - coalesce(ga, 0.0), 2) AS goal_diff, CAST(n AS INTEGER) AS sample_size
+FROM a
+"""
+
+PAIR_PRIOR_SQL = f"""
+WITH {_KEPT_SQL},
+s AS (SELECT competition, home_team AS team, away_team AS opponent, 'home' AS venue, home_goals AS g FROM kept
+      UNION ALL SELECT competition, away_team, home_team, 'away', away_goals FROM kept)
+SELECT competition, team, opponent,
+       coalesce(avg(g) FILTER (WHERE venue = 'home'), 0.0) AS home_avg_goals,
+       coalesce(avg(g) FILTER (WHERE venue = 'away'), 0.0) AS away_avg_goals
+FROM s GROUP BY competition, team, opponent
+"""
+
+ATTACH_GOAL_CURVE_SQL = f"""
+WITH f AS ({LIVE_FIXTURES_SQL}), c AS ({GOAL_CURVE_SQL})
+SELECT f.fixture_id,
+       coalesce(ch.goals_for, 0.0) AS home_team_goals_for, coalesce(ch.goals_against, 0.0) AS home_team_goals_against,
+       coalesce(ch.goal_diff, 0.0) AS home_team_goal_diff,
+       coalesce(ca.goals_for, 0.0) AS away_team_goals_for, coalesce(ca.goals_against, 0.0) AS away_team_goals_against,
+       coalesce(ca.goal_diff, 0.0) AS away_team_goal_diff
+FROM f LEFT JOIN c ch ON ch.competition = f.competition AND ch.team = f.home_team AND ch.match_week = f.match_week
+       LEFT JOIN c ca ON ca.competition = f.competition AND ca.team = f.away_team AND ca.match_week = f.match_week
+"""
+
+ATTACH_PAIR_PRIOR_SQL = f"""
+WITH f AS ({LIVE_FIXTURES_SQL}), p AS ({PAIR_PRIOR_SQL})
+SELECT f.fixture_id, coalesce(p.home_avg_goals, 0.0) AS home_avg_h2h_goals,
+       coalesce(p.away_avg_goals, 0.0) AS away_avg_h2h_goals
+FROM f LEFT JOIN p ON p.competition = f.competition AND p.team = f.home_team AND p.opponent = f.away_team
+"""
