@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import evaluation as ev
 from matchframe.operators.history import latest_season
-from matchframe.plans.features import feature_table
-from matchframe.plans.history import load_history
+from matchframe.plans.features import MATCH_POSITION_SQL, feature_table
+from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
 from matchframe.sources.storage import materialize
 
 
@@ -71,3 +71,72 @@ def time_series_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.class_weights(_training_rows(spark, data_dir)).select("match_id", "class_weight", "final_weight")
+
+
+# SQL (DuckDB dialect) stating what the rule evaluation jobs return.
+RULE_SCORED_SQL = f"""
+SELECT h.match_id, h.competition, h.season, h.match_week, h.result AS actual,
+       CASE WHEN abs(p.home_position - p.away_position) <= 1 THEN 'D'
+            WHEN p.home_position < p.away_position THEN 'H' ELSE 'A' END AS predicted
+FROM ({CLEAN_HISTORY_SQL}) h JOIN ({MATCH_POSITION_SQL}) p USING (match_id)
+"""
+
+RULE_ACCURACY_SQL = f"""
+SELECT competition, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count(*) FILTER (WHERE predicted = actual) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy
+FROM ({RULE_SCORED_SQL}) GROUP BY competition
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH r AS ({RULE_SCORED_SQL}),
+g AS (SELECT c.competition, a.v AS actual, p.v AS predicted
+      FROM (SELECT DISTINCT competition FROM r) c,
+           (VALUES ('H'), ('D'), ('A')) a(v), (VALUES ('H'), ('D'), ('A')) p(v))
+SELECT g.competition, g.actual, g.predicted, CAST(count(r.match_id) AS BIGINT) AS count
+FROM g LEFT JOIN r ON r.competition = g.competition AND r.actual = g.actual AND r.predicted = g.predicted
+GROUP BY g.competition, g.actual, g.predicted
+"""
+
+CLASS_REPORT_SQL = f"""
+WITH r AS ({RULE_SCORED_SQL}),
+k AS (SELECT c.competition, v.cls, v.ord FROM (SELECT DISTINCT competition FROM r) c,
+        (VALUES ('H', 0), ('D', 1), ('A', 2)) v(cls, ord)),
+m AS (SELECT k.competition, k.cls,
+        count(r.match_id) FILTER (WHERE r.actual = k.cls AND r.predicted = k.cls) AS tp,
+        count(r.match_id) FILTER (WHERE r.predicted = k.cls) AS pp,
+        count(r.match_id) FILTER (WHERE r.actual = k.cls) AS sup
+      FROM k LEFT JOIN r ON r.competition = k.competition GROUP BY k.competition, k.cls),
+pr AS (SELECT competition, cls, sup,
+         CASE WHEN pp = 0 THEN 0.0 ELSE tp / pp END AS p, CASE WHEN sup = 0 THEN 0.0 ELSE tp / sup END AS rc
+       FROM m),
+f AS (SELECT *, CASE WHEN p + rc = 0 THEN 0.0 ELSE 2 * p * rc / (p + rc) END AS f1 FROM pr)
+SELECT competition, cls AS class_label, p AS precision, rc AS recall, f1, CAST(sup AS BIGINT) AS support FROM f
+UNION ALL
+SELECT competition, 'macro avg', avg(p), avg(rc), avg(f1), CAST(sum(sup) AS BIGINT) FROM f GROUP BY competition
+UNION ALL
+SELECT competition, 'weighted avg',
+       CASE WHEN sum(sup) = 0 THEN 0.0 ELSE sum(p * sup) / sum(sup) END,
+       CASE WHEN sum(sup) = 0 THEN 0.0 ELSE sum(rc * sup) / sum(sup) END,
+       CASE WHEN sum(sup) = 0 THEN 0.0 ELSE sum(f1 * sup) / sum(sup) END, CAST(sum(sup) AS BIGINT)
+FROM f GROUP BY competition
+"""
+
+_WEEKLY_RULE_SQL = f"""
+WITH r AS ({RULE_SCORED_SQL}),
+l AS (SELECT competition, max(season) AS season FROM r GROUP BY competition),
+w AS (SELECT r.competition, r.match_week, count(*) AS matches,
+             count(*) FILTER (WHERE r.predicted = r.actual) AS correct
+      FROM r JOIN l USING (competition, season) GROUP BY r.competition, r.match_week)
+"""
+
+WEEKLY_ACCURACY_SQL = _WEEKLY_RULE_SQL + """
+SELECT competition, match_week, CAST(matches AS BIGINT) AS matches, correct / matches AS accuracy FROM w
+"""
+
+WALK_FORWARD_METRICS_SQL = _WEEKLY_RULE_SQL + """
+SELECT competition, CAST(count(*) AS BIGINT) AS weeks, CAST(sum(matches) AS BIGINT) AS matches,
+       sum(correct) / sum(matches) AS pooled_accuracy, avg(correct / matches) AS mean_weekly_accuracy,
+       stddev_samp(correct / matches) AS sd_weekly_accuracy
+FROM w GROUP BY competition
+"""

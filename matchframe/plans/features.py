@@ -151,3 +151,24 @@ SELECT h.competition,
   CAST(count(*) FILTER (WHERE h2h_home_wins + h2h_draws + h2h_away_wins = 0) AS BIGINT) AS without_meeting
 FROM x JOIN h USING (match_id) GROUP BY h.competition
 """
+
+MATCH_POSITION_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+s AS (SELECT match_id, competition, season, date, home_team AS team, home_goals AS gf, away_goals AS ga,
+             CASE result WHEN 'H' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS p FROM h
+      UNION ALL
+      SELECT match_id, competition, season, date, away_team, away_goals, home_goals,
+             CASE result WHEN 'A' THEN 3 WHEN 'D' THEN 1 ELSE 0 END FROM h),
+r AS (SELECT DISTINCT competition, season, team FROM s),
+q AS (SELECT h.match_id, h.competition, h.season, h.date, h.home_team, h.away_team, r.team
+      FROM h JOIN r USING (competition, season)),
+st AS (SELECT q.match_id, q.home_team, q.away_team, q.team, coalesce(sum(s.p), 0) AS p,
+              coalesce(sum(s.gf - s.ga), 0) AS gd, coalesce(sum(s.gf), 0) AS gf
+       FROM q LEFT JOIN s ON s.competition = q.competition AND s.season = q.season AND s.team = q.team
+              AND (s.date < q.date OR (s.date = q.date AND s.match_id < q.match_id))
+       GROUP BY q.match_id, q.home_team, q.away_team, q.team),
+rk AS (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY p DESC, gd DESC, gf DESC, team) AS pos FROM st)
+SELECT match_id, CAST(max(pos) FILTER (WHERE team = home_team) AS INTEGER) AS home_position,
+       CAST(max(pos) FILTER (WHERE team = away_team) AS INTEGER) AS away_position
+FROM rk GROUP BY match_id
+"""
