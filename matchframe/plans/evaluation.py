@@ -140,3 +140,42 @@ SELECT competition, CAST(count(*) AS BIGINT) AS weeks, CAST(sum(matches) AS BIGI
        stddev_samp(correct / matches) AS sd_weekly_accuracy
 FROM w GROUP BY competition
 """
+
+HYBRID_SPLIT_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+c AS (SELECT DISTINCT competition FROM h WHERE season = '2024-2025'),
+p AS (SELECT competition, season FROM (SELECT DISTINCT competition, season FROM h
+        WHERE season < '2024-2025' AND competition IN (SELECT competition FROM c))
+      QUALIFY row_number() OVER (PARTITION BY competition ORDER BY season DESC) <= 3)
+SELECT h.match_id, h.competition, 'train' AS role, 1.0 AS weight FROM h JOIN p USING (competition, season)
+UNION ALL
+SELECT match_id, competition, CASE WHEN match_week = 20 THEN 'test' ELSE 'train' END,
+       CASE WHEN match_week = 20 THEN 1.0 ELSE 1.5 END
+FROM h WHERE season = '2024-2025' AND match_week >= 10 AND match_week <= 20
+"""
+
+_TRAIN_ROWS_SQL = f"""
+s AS ({HYBRID_SPLIT_SQL}), h AS ({CLEAN_HISTORY_SQL}),
+t AS (SELECT s.match_id, s.competition, s.weight, h.result, h.season, h.match_week, h.date
+      FROM s JOIN h USING (match_id) WHERE s.role = 'train')
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {_TRAIN_ROWS_SQL},
+n AS (SELECT result, count(*) AS nr FROM t GROUP BY result),
+tot AS (SELECT sum(nr) AS n, count(*) AS c FROM n)
+SELECT t.match_id, tot.n / (tot.c * n.nr) AS class_weight, tot.n / (tot.c * n.nr) * t.weight AS final_weight
+FROM t JOIN n USING (result), tot
+"""
+
+TIME_SERIES_FOLDS_SQL = f"""
+WITH {_TRAIN_ROWS_SQL},
+i AS (SELECT competition, match_id,
+             row_number() OVER (PARTITION BY competition ORDER BY season, match_week, date, match_id) - 1 AS idx,
+             count(*) OVER (PARTITION BY competition) AS n FROM t),
+j AS (SELECT *, n // 6 AS tt FROM i),
+f AS (SELECT j.*, k.fold, j.n - (5 - k.fold) * j.tt AS st FROM j, range(0, 5) k(fold) WHERE j.tt > 0)
+SELECT competition, CAST(fold AS INTEGER) AS fold, match_id,
+       CASE WHEN idx < st THEN 'train' ELSE 'test' END AS role
+FROM f WHERE idx < st + tt
+"""

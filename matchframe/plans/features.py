@@ -172,3 +172,20 @@ SELECT match_id, CAST(max(pos) FILTER (WHERE team = home_team) AS INTEGER) AS ho
        CAST(max(pos) FILTER (WHERE team = away_team) AS INTEGER) AS away_position
 FROM rk GROUP BY match_id
 """
+
+MATCH_FEATURES_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}), fo AS ({ROLLING_FORM_SQL}), rt AS ({RUNNING_TOTALS_SQL}),
+po AS ({MATCH_POSITION_SQL}), hh AS ({HEAD_TO_HEAD_SQL})
+SELECT h.match_id, h.competition, h.season, h.match_week, h.home_team, h.away_team, h.result,
+  fo.home_win_form, fo.home_draw_form, fo.home_loss_form, fo.away_win_form, fo.away_draw_form, fo.away_loss_form,
+  po.home_position, po.away_position, rt.home_points, rt.away_points,
+  CAST(abs(po.home_position - po.away_position) AS INTEGER) AS position_gap,
+  CAST(abs(rt.home_points - rt.away_points) AS INTEGER) AS points_gap,
+  lh.label AS home_team_label, la.label AS away_team_label,
+  hh.h2h_home_wins, hh.h2h_draws, hh.h2h_away_wins, hh.home_avg_h2h_goals, hh.away_avg_h2h_goals,
+  rt.home_team_goals_for, rt.home_team_goals_against, rt.home_team_goal_diff,
+  rt.away_team_goals_for, rt.away_team_goals_against, rt.away_team_goal_diff
+FROM h JOIN fo USING (match_id) JOIN rt USING (match_id) JOIN po USING (match_id) JOIN hh USING (match_id)
+LEFT JOIN team_labels lh ON lh.competition = h.competition AND lh.team = h.home_team
+LEFT JOIN team_labels la ON la.competition = h.competition AND la.team = h.away_team
+"""

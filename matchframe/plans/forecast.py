@@ -11,7 +11,8 @@ from matchframe.operators import forecast as fc
 from matchframe.operators.priors import goal_curve, pair_prior
 from matchframe.operators.standings import team_matches
 from matchframe.plans.history import load_history
-from matchframe.plans.live import load_live
+from matchframe.plans.live import LIVE_FIXTURES_SQL, load_live
+from matchframe.plans.priors import GOAL_CURVE_SQL
 from matchframe.sources.storage import materialize
 
 FORECAST_FEATURE_OUTPUT = ["fixture_id", *fc.FORECAST_FEATURES]
@@ -77,3 +78,32 @@ def standings_as_of(spark: SparkSession, data_dir: str, week: int = 15, top: int
     ranked = t.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
     return ranked.select("competition", "rank", "team", "played", "wins", "draws", "losses", "points",
                          "goals_for", "goals_against")
+
+
+# SQL (DuckDB dialect) stating what the table-after-a-week job returns.
+STANDINGS_AS_OF_SQL = f"""
+WITH f AS ({LIVE_FIXTURES_SQL}), c AS ({GOAL_CURVE_SQL}),
+teams AS (SELECT DISTINCT competition, home_team AS team FROM f UNION SELECT DISTINCT competition, away_team FROM f),
+d AS (SELECT * FROM f WHERE match_week <= 15 AND result IS NOT NULL),
+s AS (SELECT competition, home_team AS team, CAST(home_goals AS INTEGER) AS gf, CAST(away_goals AS INTEGER) AS ga,
+             CASE result WHEN 'H' THEN 'W' WHEN 'D' THEN 'D' WHEN 'A' THEN 'L' END AS o FROM d
+      UNION ALL SELECT competition, away_team, CAST(away_goals AS INTEGER), CAST(home_goals AS INTEGER),
+             CASE result WHEN 'A' THEN 'W' WHEN 'D' THEN 'D' WHEN 'H' THEN 'L' END FROM d),
+t AS (SELECT competition, team, count(*) AS played, count(*) FILTER (WHERE o = 'W') AS wins,
+             count(*) FILTER (WHERE o = 'D') AS draws, count(*) FILTER (WHERE o = 'L') AS losses,
+             sum(CASE o WHEN 'W' THEN 3 WHEN 'D' THEN 1 WHEN 'L' THEN 0 END) AS points,
+             sum(gf) AS goals_for, sum(ga) AS goals_against FROM s GROUP BY competition, team),
+x AS (SELECT teams.competition, teams.team, coalesce(t.played, 0) AS played, coalesce(t.wins, 0) AS wins,
+             coalesce(t.draws, 0) AS draws, coalesce(t.losses, 0) AS losses, coalesce(t.points, 0) AS points,
+             coalesce(t.goals_for, 0) AS goals_for, coalesce(t.goals_against, 0) AS goals_against,
+             coalesce(c.goal_diff, 0.0) AS cgd, coalesce(c.goals_for, 0.0) AS cgf
+      FROM teams LEFT JOIN t USING (competition, team)
+      LEFT JOIN c ON c.competition = teams.competition AND c.team = teams.team AND c.match_week = 15),
+r AS (SELECT *, row_number() OVER (PARTITION BY competition ORDER BY points DESC, cgd DESC, cgf DESC, team) AS rank
+      FROM x)
+SELECT competition, CAST(rank AS INTEGER) AS rank, team, CAST(played AS BIGINT) AS played,
+       CAST(wins AS BIGINT) AS wins, CAST(draws AS BIGINT) AS draws, CAST(losses AS BIGINT) AS losses,
+       CAST(points AS BIGINT) AS points, CAST(goals_for AS BIGINT) AS goals_for,
+       CAST(goals_against AS BIGINT) AS goals_against
+FROM r WHERE rank <= 20
+"""

@@ -396,3 +396,13 @@ SELECT h.competition, CAST(count(*) AS BIGINT) AS matches, CAST(count(DISTINCT s
        list_sort(list(DISTINCT season)) AS season_list, list_sort(list(DISTINCT match_week)) AS week_list
 FROM h JOIN t USING (competition) GROUP BY h.competition
 """
+
+SEASON_SPLIT_SQL = f"""
+SELECT match_id, competition, match_week, home_team, away_team, match_week < 8 AS before_split
+FROM ({CLEAN_HISTORY_SQL}) WHERE season = '2024-2025'
+"""
+
+MONTH_CYCLIC_SQL = f"""
+SELECT match_id, sin(2 * pi() * month(date) / 12) AS month_sin, cos(2 * pi() * month(date) / 12) AS month_cos
+FROM ({CLEAN_HISTORY_SQL})
+"""

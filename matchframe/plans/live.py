@@ -315,3 +315,24 @@ t AS (SELECT DISTINCT f.competition, n.home_team AS team FROM n JOIN f USING (fi
 SELECT competition, team FROM t
 WHERE NOT EXISTS (SELECT 1 FROM team_labels l WHERE l.competition = t.competition AND l.team = t.team)
 """
+
+REFRESH_WEEKLY_FEATURES_SQL = f"""
+WITH f AS ({LIVE_FIXTURES_SQL}), st AS ({WEEKLY_STATE_SQL}), po AS ({WEEKLY_POSITION_SQL}),
+hh AS ({WEEKLY_HEAD_TO_HEAD_SQL})
+SELECT f.fixture_id, f.competition, f.match_week, f.home_team, f.away_team, f.result,
+  st.home_win_form, st.home_draw_form, st.home_loss_form, st.away_win_form, st.away_draw_form, st.away_loss_form,
+  ph.position AS home_position, pa.position AS away_position, st.home_points, st.away_points,
+  CAST(abs(ph.position - pa.position) AS INTEGER) AS position_gap,
+  CAST(abs(st.home_points - st.away_points) AS INTEGER) AS points_gap,
+  f.home_team_label, f.away_team_label,
+  hh.h2h_home_wins, hh.h2h_draws, hh.h2h_away_wins, hh.home_avg_h2h_goals, hh.away_avg_h2h_goals,
+  st.home_team_goals_for, st.home_team_goals_against, st.home_team_goal_diff,
+  st.away_team_goals_for, st.away_team_goals_against, st.away_team_goal_diff
+FROM f JOIN st USING (fixture_id) JOIN hh USING (fixture_id)
+JOIN po ph ON ph.competition = f.competition AND ph.match_week = f.match_week AND ph.team = f.home_team
+JOIN po pa ON pa.competition = f.competition AND pa.match_week = f.match_week AND pa.team = f.away_team
+"""
+
+FEATURE_GAPS_SQL = f"""
+SELECT fixture_id, position_gap, points_gap FROM ({REFRESH_WEEKLY_FEATURES_SQL})
+"""
