@@ -171,3 +171,29 @@ SELECT f.fixture_id, coalesce(p.home_avg_goals, 0.0) AS home_avg_h2h_goals,
        coalesce(p.away_avg_goals, 0.0) AS away_avg_h2h_goals
 FROM f LEFT JOIN p ON p.competition = f.competition AND p.team = f.home_team AND p.opponent = f.away_team
 """
+
+CARRY_FORWARD_GOALS_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}), f AS ({LIVE_FIXTURES_SQL}),
+l AS (SELECT competition, max(season) AS season FROM h GROUP BY competition),
+ls AS (SELECT h.* FROM h JOIN l USING (competition, season)),
+top AS (SELECT competition, max(match_week) AS w FROM ls GROUP BY competition),
+s AS (SELECT match_id, competition, season, date, home_team AS team, home_goals AS gf, away_goals AS ga FROM ls
+      UNION ALL SELECT match_id, competition, season, date, away_team, away_goals, home_goals FROM ls),
+pre AS (SELECT match_id, competition, team,
+               coalesce(sum(gf) OVER w, 0) AS gf_, coalesce(sum(ga) OVER w, 0) AS ga_
+        FROM s WINDOW w AS (PARTITION BY competition, season, team ORDER BY date, match_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT pre.competition, pre.team, arg_min(pre.gf_, pre.match_id) AS gf, arg_min(pre.ga_, pre.match_id) AS ga
+      FROM pre JOIN ls USING (match_id) JOIN top ON top.competition = ls.competition AND ls.match_week = top.w
+      GROUP BY pre.competition, pre.team)
+SELECT f.fixture_id,
+  CAST(coalesce(ch.gf, 0) AS INTEGER) AS home_team_goals_for,
+  CAST(coalesce(ch.ga, 0) AS INTEGER) AS home_team_goals_against,
+  CAST(coalesce(ch.gf - ch.ga, 0) AS INTEGER) AS home_team_goal_diff,
+  CAST(coalesce(ca.gf, 0) AS INTEGER) AS away_team_goals_for,
+  CAST(coalesce(ca.ga, 0) AS INTEGER) AS away_team_goals_against,
+  CAST(coalesce(ca.gf - ca.ga, 0) AS INTEGER) AS away_team_goal_diff,
+  0.0 AS home_avg_h2h_goals, 0.0 AS away_avg_h2h_goals
+FROM f LEFT JOIN c ch ON ch.competition = f.competition AND ch.team = f.home_team
+       LEFT JOIN c ca ON ca.competition = f.competition AND ca.team = f.away_team
+"""
