@@ -12,7 +12,7 @@ from matchframe.operators.priors import goal_curve, pair_prior
 from matchframe.operators.standings import team_matches
 from matchframe.plans.history import load_history
 from matchframe.plans.live import LIVE_FIXTURES_SQL, load_live
-from matchframe.plans.priors import GOAL_CURVE_SQL
+from matchframe.plans.priors import GOAL_CURVE_SQL, PAIR_PRIOR_SQL
 from matchframe.sources.storage import materialize
 
 FORECAST_FEATURE_OUTPUT = ["fixture_id", *fc.FORECAST_FEATURES]
@@ -107,3 +107,60 @@ SELECT competition, CAST(rank AS INTEGER) AS rank, team, CAST(played AS BIGINT)
        CAST(goals_against AS BIGINT) AS goals_against
 FROM r WHERE rank <= 20
 """
+
+FORECAST_FEATURES_SQL = f"""
+WITH f AS ({LIVE_FIXTURES_SQL}), c AS ({GOAL_CURVE_SQL}), pp AS ({PAIR_PRIOR_SQL}),
+vis AS (SELECT * FROM f WHERE match_week < 16 AND result IS NOT NULL),
+s AS (SELECT fixture_id, competition, match_week, date_value, home_team AS team,
+             CASE result WHEN 'H' THEN 'W' WHEN 'D' THEN 'D' WHEN 'A' THEN 'L' END AS o FROM vis
+      UNION ALL SELECT fixture_id, competition, match_week, date_value, away_team,
+             CASE result WHEN 'A' THEN 'W' WHEN 'D' THEN 'D' WHEN 'H' THEN 'L' END FROM vis),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY competition, team
+             ORDER BY match_week DESC, date_value DESC NULLS LAST, fixture_id DESC) AS k FROM s),
+ts AS (SELECT competition, team,
+         sum(CASE o WHEN 'W' THEN 3 WHEN 'D' THEN 1 WHEN 'L' THEN 0 END) AS points,
+         count(*) FILTER (WHERE k <= 5 AND o = 'W') AS wf, count(*) FILTER (WHERE k <= 5 AND o = 'D') AS df,
+         count(*) FILTER (WHERE k <= 5 AND o = 'L') AS lf
+       FROM ranked GROUP BY competition, team),
+teams AS (SELECT DISTINCT competition, home_team AS team FROM f UNION SELECT DISTINCT competition, away_team FROM f),
+st AS (SELECT teams.competition, teams.team, coalesce(ts.points, 0) AS points, coalesce(ts.wf, 0) AS wf,
+              coalesce(ts.df, 0) AS df, coalesce(ts.lf, 0) AS lf,
+              row_number() OVER (PARTITION BY teams.competition ORDER BY coalesce(ts.points, 0) DESC,
+                   coalesce(c.goal_diff, 0.0) DESC, coalesce(c.goals_for, 0.0) DESC, teams.team) AS position
+       FROM teams LEFT JOIN ts USING (competition, team)
+       LEFT JOIN c ON c.competition = teams.competition AND c.team = teams.team AND c.match_week = 16),
+mt AS (SELECT q.fixture_id, m.result AS r,
+              row_number() OVER (PARTITION BY q.fixture_id
+                ORDER BY m.match_week DESC, m.date_value DESC NULLS LAST, m.fixture_id DESC) AS k
+       FROM f q JOIN vis m ON m.competition = q.competition AND m.season = q.season
+         AND least(m.home_team, m.away_team) = least(q.home_team, q.away_team)
+         AND greatest(m.home_team, m.away_team) = greatest(q.home_team, q.away_team)
+       WHERE q.match_week = 16),
+hh AS (SELECT fixture_id, count(*) FILTER (WHERE r = 'H') AS hw, count(*) FILTER (WHERE r = 'D') AS dr,
+              count(*) FILTER (WHERE r = 'A') AS aw FROM mt WHERE k <= 5 GROUP BY fixture_id),
+w AS (SELECT * FROM f WHERE match_week = 16)
+SELECT w.fixture_id,
+  CAST(sh.wf AS INTEGER) AS home_win_form, CAST(sh.df AS INTEGER) AS home_draw_form,
+  CAST(sh.lf AS INTEGER) AS home_loss_form, CAST(sa.wf AS INTEGER) AS away_win_form,
+  CAST(sa.df AS INTEGER) AS away_draw_form, CAST(sa.lf AS INTEGER) AS away_loss_form,
+  CAST(sh.position AS INTEGER) AS home_position, CAST(sa.position AS INTEGER) AS away_position,
+  CAST(sh.points AS INTEGER) AS home_points, CAST(sa.points AS INTEGER) AS away_points,
+  CAST(abs(sh.position - sa.position) AS INTEGER) AS position_gap,
+  CAST(abs(sh.points - sa.points) AS INTEGER) AS points_gap,
+  CAST(coalesce(w.home_team_label, 0) AS INTEGER) AS home_team_label,
+  CAST(coalesce(w.away_team_label, 0) AS INTEGER) AS away_team_label,
+  CAST(coalesce(hh.hw, 0) AS INTEGER) AS h2h_home_wins, CAST(coalesce(hh.dr, 0) AS INTEGER) AS h2h_draws,
+  CAST(coalesce(hh.aw, 0) AS INTEGER) AS h2h_away_wins,
+  coalesce(pp.home_avg_goals, 0.0) AS home_avg_h2h_goals, coalesce(pp.away_avg_goals, 0.0) AS away_avg_h2h_goals,
+  coalesce(ch.goals_for, 0.0) AS home_team_goals_for, coalesce(ch.goals_against, 0.0) AS home_team_goals_against,
+  coalesce(ch.goal_diff, 0.0) AS home_team_goal_diff,
+  coalesce(ca.goals_for, 0.0) AS away_team_goals_for, coalesce(ca.goals_against, 0.0) AS away_team_goals_against,
+  coalesce(ca.goal_diff, 0.0) AS away_team_goal_diff
+FROM w
+JOIN st sh ON sh.competition = w.competition AND sh.team = w.home_team
+JOIN st sa ON sa.competition = w.competition AND sa.team = w.away_team
+LEFT JOIN hh ON hh.fixture_id = w.fixture_id
+LEFT JOIN pp ON pp.competition = w.competition AND pp.team = w.home_team AND pp.opponent = w.away_team
+LEFT JOIN c ch ON ch.competition = w.competition AND ch.team = w.home_team AND ch.match_week = 16
+LEFT JOIN c ca ON ca.competition = w.competition AND ca.team = w.away_team AND ca.match_week = 16
+"""
