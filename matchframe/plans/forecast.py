@@ -164,3 +164,52 @@ LEFT JOIN pp ON pp.competition = w.competition AND pp.team = w.home_team AND pp.
 LEFT JOIN c ch ON ch.competition = w.competition AND ch.team = w.home_team AND ch.match_week = 16
 LEFT JOIN c ca ON ca.competition = w.competition AND ca.team = w.away_team AND ca.match_week = 16
 """
+
+
+def _unrolled_rule_forecast_sql(start_week: int = 16, last_week: int = 80) -> str:
+    """The recursive rule forecast written out week by week (weeks without fixtures change nothing)."""
+    def points_of(pred: str) -> str:
+        return (f"SELECT competition, team, sum(x) AS dp FROM ("
+                f"SELECT competition, home_team AS team, CASE pr WHEN 'H' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS x "
+                f"FROM {pred} UNION ALL SELECT competition, away_team, "
+                f"CASE pr WHEN 'A' THEN 3 WHEN 'D' THEN 1 ELSE 0 END FROM {pred}) GROUP BY competition, team")
+
+    ctes = [
+        f"f AS MATERIALIZED ({LIVE_FIXTURES_SQL})",
+        f"c AS MATERIALIZED ({GOAL_CURVE_SQL})",
+        "teams AS MATERIALIZED (SELECT DISTINCT competition, home_team AS team FROM f "
+        "UNION SELECT DISTINCT competition, away_team FROM f)",
+        f"known AS MATERIALIZED (SELECT * FROM f WHERE match_week < {start_week} AND result IS NOT NULL)",
+        f"p{start_week} AS MATERIALIZED (SELECT t.competition, t.team, coalesce(k.points, 0) AS points FROM teams t "
+        "LEFT JOIN (SELECT competition, team, sum(x) AS points FROM ("
+        "SELECT competition, home_team AS team, CASE result WHEN 'H' THEN 3 WHEN 'D' THEN 1 WHEN 'A' THEN 0 END AS x "
+        "FROM known UNION ALL SELECT competition, away_team, "
+        "CASE result WHEN 'A' THEN 3 WHEN 'D' THEN 1 WHEN 'H' THEN 0 END FROM known) "
+        "GROUP BY competition, team) k USING (competition, team))",
+    ]
+    for w in range(start_week, last_week + 1):
+        ctes.append(
+            f"pos{w} AS MATERIALIZED (SELECT p.competition, p.team, row_number() OVER (PARTITION BY p.competition "
+            f"ORDER BY p.points DESC, coalesce(c.goal_diff, 0.0) DESC, coalesce(c.goals_for, 0.0) DESC, p.team) "
+            f"AS position FROM p{w} p LEFT JOIN c ON c.competition = p.competition AND c.team = p.team "
+            f"AND c.match_week = {w})")
+        ctes.append(
+            f"pred{w} AS MATERIALIZED (SELECT f.fixture_id, f.competition, f.match_week, f.home_team, f.away_team, "
+            f"CAST(ph.position AS INTEGER) AS hp, CAST(pa.position AS INTEGER) AS ap, "
+            f"CASE WHEN abs(ph.position - pa.position) <= 1 THEN 'D' WHEN ph.position < pa.position THEN 'H' "
+            f"ELSE 'A' END AS pr FROM f JOIN pos{w} ph ON ph.competition = f.competition AND ph.team = f.home_team "
+            f"JOIN pos{w} pa ON pa.competition = f.competition AND pa.team = f.away_team "
+            f"WHERE f.match_week = {w})")
+        if w < last_week:
+            ctes.append(
+                f"p{w + 1} AS MATERIALIZED (SELECT p.competition, p.team, p.points + coalesce(d.dp, 0) AS points "
+                f"FROM p{w} p LEFT JOIN ({points_of(f'pred{w}')}) d USING (competition, team))")
+    body = " UNION ALL ".join(f"SELECT * FROM pred{w}" for w in range(start_week, last_week + 1))
+    return (
+        "WITH " + ",\n".join(ctes)
+        + f"\nSELECT fixture_id, competition, match_week, home_team, away_team, hp AS home_position, "
+          f"ap AS away_position, pr AS predicted_result FROM ({body})"
+    )
+
+
+RECURSIVE_RULE_FORECAST_SQL = _unrolled_rule_forecast_sql()
