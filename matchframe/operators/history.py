@@ -128,7 +128,8 @@ def history_quality(raw: DataFrame, normalized: DataFrame | None = None,
     kept = latest.groupBy("competition").agg(
         F.count_if(
             F.col("date").isNotNull()
-            & (F.col("ingested_at") > F.timestamp_add("DAY", F.lit(LATE_AFTER_DAYS), F.col("date").cast("timestamp")))
+            # Whole days since the epoch keep the comparison independent of the session time zone.
+            & (F.unix_seconds("ingested_at") > (F.unix_date("date") + LATE_AFTER_DAYS) * 86400)
         ).alias("late"),
         F.count_if(F.col("goal_result").isNotNull() & (F.col("result") != F.col("goal_result"))).alias("contradicting"),
         *[F.count_if(F.col(r)).alias(r) for r in _REASONS],

@@ -406,3 +406,48 @@ MONTH_CYCLIC_SQL = f"""
 SELECT match_id, sin(2 * pi() * month(date) / 12) AS month_sin, cos(2 * pi() * month(date) / 12) AS month_cos
 FROM ({CLEAN_HISTORY_SQL})
 """
+
+HISTORY_QUALITY_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM match_results),
+raw AS (SELECT competition, count(*) AS raw_rows FROM match_results GROUP BY competition),
+dist AS (SELECT competition, count(*) AS distinct_rows,
+                count(DISTINCT match_id) FILTER (WHERE n > 1) AS corrected
+         FROM (SELECT *, count(*) OVER (PARTITION BY competition, match_id) AS n FROM d) GROUP BY competition),
+latest AS (SELECT * FROM match_results QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) = 1),
+n AS (
+  SELECT competition, ingested_at, match_week, full_time_home_goals AS hg, full_time_away_goals AS ag,
+         regexp_replace(season, '^\s+|\s+$', '', 'g') AS s0,
+         CAST(coalesce(try_strptime(regexp_replace(match_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d'),
+                       try_strptime(regexp_replace(match_date, '^\s+|\s+$', '', 'g'), '%d/%m/%Y')) AS DATE) AS date,
+         upper(regexp_replace(full_time_result, '^\s+|\s+$', '', 'g')) AS given
+  FROM latest),
+t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(s0, '[0-9]{4}-[0-9]{2}')
+          AND lpad(CAST((TRY_CAST(substr(s0, 1, 4) AS INTEGER) + 1) % 100 AS VARCHAR), 2, '0') = substr(s0, 6, 2)
+         THEN substr(s0, 1, 4) || '-' || CAST(TRY_CAST(substr(s0, 1, 4) AS INTEGER) + 1 AS VARCHAR)
+         ELSE s0 END AS season,
+    CASE WHEN hg > ag THEN 'H' WHEN hg < ag THEN 'A' WHEN hg = ag THEN 'D' END AS goal_result
+  FROM n),
+k AS (
+  SELECT *,
+    CASE WHEN given IN ('H', 'D', 'A') THEN given ELSE goal_result END AS result,
+    NOT coalesce(regexp_full_match(season, '[0-9]{4}-[0-9]{4}')
+         AND TRY_CAST(substr(season, 6, 4) AS INTEGER) = TRY_CAST(substr(season, 1, 4) AS INTEGER) + 1, false)
+      AS bad_season,
+    match_week IS NULL AS null_week, hg IS NULL OR ag IS NULL AS null_goals, date IS NULL AS bad_date
+  FROM t),
+q AS (SELECT competition,
+        count(*) FILTER (WHERE date IS NOT NULL AND epoch(ingested_at) > (epoch(date) + 30 * 86400)) AS late,
+        count(*) FILTER (WHERE goal_result IS NOT NULL AND result <> goal_result) AS contradicting,
+        count(*) FILTER (WHERE bad_season) AS bad_season, count(*) FILTER (WHERE null_week) AS null_week,
+        count(*) FILTER (WHERE null_goals) AS null_goals, count(*) FILTER (WHERE bad_date) AS bad_date,
+        count(*) FILTER (WHERE NOT (bad_season OR null_week OR null_goals OR bad_date)) AS written
+      FROM k GROUP BY competition)
+SELECT raw.competition, CAST(raw_rows AS BIGINT) AS raw_rows, CAST(raw_rows - distinct_rows AS BIGINT) AS exact_repeats,
+       CAST(corrected AS BIGINT) AS corrected, CAST(late AS BIGINT) AS late,
+       CAST(contradicting AS BIGINT) AS contradicting, CAST(bad_season AS BIGINT) AS bad_season,
+       CAST(null_week AS BIGINT) AS null_week, CAST(null_goals AS BIGINT) AS null_goals,
+       CAST(bad_date AS BIGINT) AS bad_date, CAST(written AS BIGINT) AS written
+FROM raw JOIN dist USING (competition) JOIN q USING (competition)
+"""

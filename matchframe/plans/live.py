@@ -336,3 +336,40 @@ JOIN po pa ON pa.competition = f.competition AND pa.match_week = f.match_week AN
 FEATURE_GAPS_SQL = f"""
 SELECT fixture_id, position_gap, points_gap FROM ({REFRESH_WEEKLY_FEATURES_SQL})
 """
+
+ATTACH_LABELS_SQL = f"""
+WITH n AS ({CANONICAL_TEAMS_SQL}), f AS (SELECT fixture_id, competition FROM fixtures)
+SELECT n.fixture_id, n.home_team, n.away_team, lh.label AS home_team_label, la.label AS away_team_label
+FROM n JOIN f USING (fixture_id)
+LEFT JOIN team_labels lh ON lh.competition = f.competition AND lh.team = n.home_team
+LEFT JOIN team_labels la ON la.competition = f.competition AND la.team = n.away_team
+"""
+
+CONFORM_SCHEMA_SQL = """
+SELECT *,
+  CAST(NULL AS INTEGER) AS home_win_form, CAST(NULL AS INTEGER) AS home_draw_form,
+  CAST(NULL AS INTEGER) AS home_loss_form, CAST(NULL AS INTEGER) AS away_win_form,
+  CAST(NULL AS INTEGER) AS away_draw_form, CAST(NULL AS INTEGER) AS away_loss_form,
+  CAST(NULL AS INTEGER) AS home_position, CAST(NULL AS INTEGER) AS away_position,
+  CAST(NULL AS INTEGER) AS home_points, CAST(NULL AS INTEGER) AS away_points,
+  CAST(NULL AS INTEGER) AS position_gap, CAST(NULL AS INTEGER) AS points_gap,
+  CAST(NULL AS INTEGER) AS h2h_home_wins, CAST(NULL AS INTEGER) AS h2h_draws, CAST(NULL AS INTEGER) AS h2h_away_wins,
+  CAST(NULL AS DOUBLE) AS home_avg_h2h_goals, CAST(NULL AS DOUBLE) AS away_avg_h2h_goals,
+  CAST(NULL AS INTEGER) AS home_team_goals_for, CAST(NULL AS INTEGER) AS home_team_goals_against,
+  CAST(NULL AS INTEGER) AS home_team_goal_diff, CAST(NULL AS INTEGER) AS away_team_goals_for,
+  CAST(NULL AS INTEGER) AS away_team_goals_against, CAST(NULL AS INTEGER) AS away_team_goal_diff
+FROM fixtures
+"""
+
+FEATURE_AUDIT_SQL = """
+WITH c AS (SELECT competition, count(*) AS n, count(*) FILTER (WHERE home_team_label IS NULL) AS mh,
+                  count(*) FILTER (WHERE away_team_label IS NULL) AS ma FROM fixtures GROUP BY competition),
+cols AS (SELECT * FROM (VALUES ('home_team_goals_for'), ('home_team_goals_against'), ('home_team_goal_diff'),
+         ('away_team_goals_for'), ('away_team_goals_against'), ('away_team_goal_diff'),
+         ('home_avg_h2h_goals'), ('away_avg_h2h_goals'), ('home_team_label'), ('away_team_label')) v(column_name))
+SELECT c.competition, cols.column_name, cols.column_name IN ('home_team_label', 'away_team_label') AS present,
+       CAST(c.n AS BIGINT) AS rows,
+       CAST(CASE cols.column_name WHEN 'home_team_label' THEN c.mh WHEN 'away_team_label' THEN c.ma ELSE c.n END
+            AS BIGINT) AS missing
+FROM c, cols
+"""
