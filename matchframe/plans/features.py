@@ -189,3 +189,13 @@ FROM h JOIN fo USING (match_id) JOIN rt USING (match_id) JOIN po USING (match_id
 LEFT JOIN team_labels lh ON lh.competition = h.competition AND lh.team = h.home_team
 LEFT JOIN team_labels la ON la.competition = h.competition AND la.team = h.away_team
 """
+
+FORM_SEQUENCE_SQL = _SIDES_SQL + """,
+f AS (
+  SELECT match_id, venue, coalesce(list(o) OVER w, []) AS form FROM s
+  WINDOW w AS (PARTITION BY competition, season, team ORDER BY date, match_id
+               ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING))
+SELECT match_id, max(form) FILTER (WHERE venue = 'home') AS home_form,
+       max(form) FILTER (WHERE venue = 'away') AS away_form
+FROM f GROUP BY match_id
+"""

@@ -127,3 +127,26 @@ def test_heading_and_fixture_parsing(spark):
     assert filled == {3: (dt.date(2025, 9, 13), 3), 5: (None, 3)}
     split = {r.line_no: (r.home_team, r.away_team) for r in pg.split_fixtures(pg.classify(lines)).collect()}
     assert split == {3: ("Alpha FC", "Beta Town"), 5: ("Gamma", "Delta")}
+
+
+def test_stream_restart_resumes_without_repeating(spark, sf001):
+    from matchframe.sources.storage import dataset_dir, versions
+
+    first = _set(feed_streams.stream_team_totals(spark, sf001))
+    base = f"{dataset_dir(spark, sf001, 'stream_totals')}/counted"
+    done = versions(spark, base)
+    # A second run finds every feed file already committed in the checkpoint: no new batch, same totals.
+    again = _set(feed_streams.stream_team_totals(spark, sf001))
+    assert again == first
+    assert versions(spark, base) == done
+
+
+def test_replayed_version_is_kept(spark, tmp_path):
+    from matchframe.sources.storage import latest_version, write_new_version
+
+    base = str(tmp_path / "table")
+    a = write_new_version(spark.range(3), base, 1)
+    b = write_new_version(spark.range(5), base, 1)
+    assert a == b and spark.read.parquet(latest_version(spark, base)).count() == 3
+    write_new_version(spark.range(7), base)
+    assert spark.read.parquet(latest_version(spark, base)).count() == 7
