@@ -107,9 +107,13 @@ def match_position(history: DataFrame, roster_limit: int = 256) -> DataFrame:
     ``matches x teams``. Both give identical ranks.
     """
     sizes = team_roster(history).groupBy("competition", "season").agg(F.count("*").alias("_teams"))
-    tagged = history.join(sizes, ["competition", "season"])
-    small = tagged.filter(F.col("_teams") <= roster_limit).drop("_teams")
-    large = tagged.filter(F.col("_teams") > roster_limit).drop("_teams")
+    large_seasons = sizes.filter(F.col("_teams") > roster_limit).select("competition", "season")
+    if large_seasons.limit(1).count() == 0:
+        return _positions_by_roster(history)
+    if sizes.filter(F.col("_teams") <= roster_limit).limit(1).count() == 0:
+        return _positions_by_count(history)
+    small = history.join(large_seasons, ["competition", "season"], "left_anti")
+    large = history.join(large_seasons, ["competition", "season"], "left_semi")
     return _positions_by_roster(small).unionByName(_positions_by_count(large))
 
 
@@ -194,62 +198,70 @@ def _positions_by_roster(history: DataFrame) -> DataFrame:
     """Positions for seasons with small rosters: every match is paired with its season's roster.
 
     Ranking at a point in time depends on teams not playing, so every match
-    is paired with its season's roster. Each roster team's totals just before
-    the match come from an as-of lookup: query rows and played-match rows
-    share one window per team-season, and queries sort before the match they
-    ask about. A match's two ranks are then counts of teams ahead of each
-    side, computed in one aggregate per match instead of a sort.
+    is paired with its season's roster. The two sides' own totals before the
+    match (running sums over the side view) travel with the pairs; each
+    roster team's totals just before the match come from an as-of lookup:
+    pairs and played-match rows share one window per team-season, and pairs
+    sort before the match they ask about. A match's ranks are then counts of
+    teams ahead of each side, a partial (map-side) aggregate per match.
     Rows grow by the roster size, within a season only.
     """
     sides = team_matches(history)
     upto = Window.partitionBy(*_SEASON_TEAM).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     gd = F.col("goals_for") - F.col("goals_against")
-    events = sides.select(
-        *_SEASON_TEAM, *_ORDER, F.lit(1).alias("kind"),
+    after = sides.select(
+        *_SEASON_TEAM, *_ORDER, "venue",
         F.sum("points").over(upto).alias("p"),
         F.sum(gd).over(upto).alias("gd"),
         F.sum("goals_for").over(upto).alias("gf"),
-        F.lit(None).cast("string").alias("home_team"),
-        F.lit(None).cast("string").alias("away_team"),
+        F.col("points").alias("dp"), gd.alias("dgd"), F.col("goals_for").alias("dgf"),
+    )
+    events = after.select(
+        *_SEASON_TEAM, *_ORDER, F.lit(1).alias("kind"), "p", "gd", "gf",
+        *[F.lit(None).cast(t).alias(c) for c, t in _PAIR_FIELDS],
+    )
+    before = after.select(
+        "match_id", "venue",
+        F.struct((F.col("p") - F.col("dp")).alias("p"), (F.col("gd") - F.col("dgd")).alias("gd"),
+                 (F.col("gf") - F.col("dgf")).alias("gf"), F.col("team").alias("t")).alias("k"),
+    ).groupBy("match_id").agg(
+        F.first(F.when(F.col("venue") == "home", F.col("k")), ignorenulls=True).alias("h"),
+        F.first(F.when(F.col("venue") == "away", F.col("k")), ignorenulls=True).alias("a"),
     )
     roster = team_roster(history)
-    queries = history.select("competition", "season", "match_id", "date", "home_team", "away_team").join(
+    pairs = history.select("competition", "season", "match_id", "date").join(before, "match_id").join(
         roster, ["competition", "season"]
     ).select(
         *_SEASON_TEAM, *_ORDER, F.lit(0).alias("kind"),
         F.lit(None).cast("long").alias("p"), F.lit(None).cast("long").alias("gd"),
-        F.lit(None).cast("long").alias("gf"), "home_team", "away_team",
+        F.lit(None).cast("long").alias("gf"), "h", "a",
     )
     asof = Window.partitionBy(*_SEASON_TEAM).orderBy(*_ORDER, "kind").rowsBetween(Window.unboundedPreceding, 0)
-    state = events.unionByName(queries).select(
-        "match_id", "team", "kind", "home_team", "away_team",
+    state = events.unionByName(pairs).select(
+        "match_id", "team", "kind", "h", "a",
         *[F.coalesce(F.last(c, ignorenulls=True).over(asof), F.lit(0)).alias(c) for c in ("p", "gd", "gf")],
     ).filter(F.col("kind") == 0)
-    per_match = Window.partitionBy("match_id")
-    key = F.struct("p", "gd", "gf")
-    with_sides = state.select(
-        "match_id", "team", "p", "gd", "gf", "home_team", "away_team",
-        F.max(F.when(F.col("team") == F.col("home_team"), key)).over(per_match).alias("h"),
-        F.max(F.when(F.col("team") == F.col("away_team"), key)).over(per_match).alias("a"),
-    )
 
-    def ahead(side: str, name: str) -> F.Column:
+    def ahead(side: str) -> F.Column:
         s = F.col(side)
-        me = F.col(name)
         better = (
             (F.col("p") > s.p)
             | ((F.col("p") == s.p) & (F.col("gd") > s.gd))
             | ((F.col("p") == s.p) & (F.col("gd") == s.gd) & (F.col("gf") > s.gf))
-            | ((F.col("p") == s.p) & (F.col("gd") == s.gd) & (F.col("gf") == s.gf) & (F.col("team") < me))
+            | ((F.col("p") == s.p) & (F.col("gd") == s.gd) & (F.col("gf") == s.gf) & (F.col("team") < s.t))
         )
         return F.count_if(better)
 
-    return with_sides.groupBy("match_id").agg(
-        (ahead("h", "home_team") + 1).cast("int").alias("home_position"),
-        (ahead("a", "away_team") + 1).cast("int").alias("away_position"),
+    return state.groupBy("match_id").agg(
+        (ahead("h") + 1).cast("int").alias("home_position"),
+        (ahead("a") + 1).cast("int").alias("away_position"),
     )
 
 
+_SIDE_KEY = "struct<p: bigint, gd: bigint, gf: bigint, t: string>"
+_PAIR_FIELDS = [("h", _SIDE_KEY), ("a", _SIDE_KEY)]
+
+
 def head_to_head(history: DataFrame, n: int = FORM_N) -> DataFrame:
     """Last ``n`` meetings of today's two teams in any season, seen from today's home team.
 
