@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators import evaluation as ev
+from matchframe.operators.features import match_position
 from matchframe.operators.history import latest_season
 from matchframe.plans.features import MATCH_POSITION_SQL, feature_table
 from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
@@ -13,7 +14,12 @@ from matchframe.sources.storage import materialize
 
 
 def rule_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.rule_scored(feature_table(spark, data_dir))
+    """Historical matches scored by the position rule; only positions are computed, not all 25 features."""
+    history = materialize(load_history(spark, data_dir))
+    positions = match_position(history).withColumn(
+        "position_gap", F.abs(F.col("home_position") - F.col("away_position")))
+    rows = history.select("match_id", "competition", "season", "match_week", "result").join(positions, "match_id")
+    return ev.rule_scored(rows)
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
