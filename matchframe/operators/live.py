@@ -130,6 +130,7 @@ def team_week_state(sides: DataFrame, n: int = FORM_N, goals_in_state: bool = Tr
 
 
 def fold_fixture_sides(state: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Fold per-side rows back to one row per fixture, naming columns per side."""
     aggs = [
         F.first(F.when(F.col("venue") == side, F.col(src)), ignorenulls=True).alias(out.format(side=side))
         for side in ("home", "away")

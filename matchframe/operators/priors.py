@@ -127,6 +127,7 @@ def curve_documents(curve: DataFrame) -> DataFrame:
 
 
 def curve_from_documents(docs: DataFrame) -> DataFrame:
+    """Flatten goal-curve documents back into one row per competition, team and week."""
     parsed = docs.select("competition", F.explode(F.from_json("doc", CURVE_DOC_TYPE)).alias("team", "weeks"))
     return parsed.select(
         "competition", "team", F.explode("weeks").alias("week", "v")
@@ -144,6 +145,7 @@ def prior_documents(prior: DataFrame) -> DataFrame:
 
 
 def prior_from_documents(docs: DataFrame) -> DataFrame:
+    """Flatten pair-prior documents back into rows, splitting keys at the first separator."""
     parsed = docs.select("competition", F.explode(F.from_json("doc", PRIOR_DOC_TYPE)).alias("pair", "v"))
     parts = F.split("pair", PAIR_SEPARATOR, 2)
     return parsed.select(

@@ -28,10 +28,12 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the position rule per class and competition."""
     return ev.class_report(rule_scored_rows(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual-by-predicted counts of the position rule per competition, zero-filled."""
     return ev.confusion(rule_scored_rows(spark, data_dir))
 
 
@@ -43,15 +45,18 @@ def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position-rule accuracy per week of each competition's latest season."""
     return _weekly(spark, data_dir).select("competition", "match_week", "matches", "accuracy")
 
 
 def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled accuracy and the mean and spread of weekly accuracy per competition."""
     return ev.walk_forward_summary(_weekly(spark, data_dir))
 
 
 def split_rows(spark: SparkSession, data_dir: str, season: str = "2024-2025", week: int = 20,
                n_seasons: int = 3, recent_weeks: int = 10, recent_weight: float = 1.5) -> DataFrame:
+    """Feature rows of the hybrid split with role and weight; raises when the split is unusable."""
     features = feature_table(spark, data_dir)
     split = ev.hybrid_split(features, season, week, n_seasons, recent_weeks, recent_weight)
     split = materialize(split)
@@ -61,6 +66,7 @@ def split_rows(spark: SparkSession, data_dir: str, season: str = "2024-2025", we
 
 def hybrid_split(spark: SparkSession, data_dir: str, season: str = "2024-2025", week: int = 20,
                  n_seasons: int = 3, recent_weeks: int = 10, recent_weight: float = 1.5) -> DataFrame:
+    """Training and test roles with weights for earlier seasons, recent weeks and the test week."""
     split = split_rows(spark, data_dir, season, week, n_seasons, recent_weeks, recent_weight)
     return split.select("match_id", "competition", "role", "weight")
 
@@ -70,12 +76,14 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_series_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Expanding time-ordered cross-validation folds over the training rows."""
     train = _training_rows(spark, data_dir)
     dates = load_history(spark, data_dir).select("match_id", "date")
     return ev.time_series_folds(train.join(dates, "match_id"), k)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights, and those times the split weights, of the training rows."""
     return ev.class_weights(_training_rows(spark, data_dir)).select("match_id", "class_weight", "final_weight")
 
 

@@ -12,14 +12,17 @@ from matchframe.sources.tables import read_table
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's wins, draws and losses over its last five earlier matches of the season."""
     return feat.rolling_form(load_history(spark, data_dir))
 
 
 def form_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's last five outcomes before the match, oldest first."""
     return feat.form_sequence(load_history(spark, data_dir))
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's season points and goal totals before the match."""
     return feat.running_totals(load_history(spark, data_dir)).select(
         "match_id", "home_points", "away_points", "home_team_goals_for", "home_team_goals_against",
         "home_team_goal_diff", "away_team_goals_for", "away_team_goals_against", "away_team_goal_diff",
@@ -27,10 +30,12 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's table position just before the match, among all the season's teams."""
     return feat.match_position(load_history(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last five meetings of the two teams across seasons, seen from today's home team."""
     return feat.head_to_head(load_history(spark, data_dir))
 
 

@@ -26,6 +26,7 @@ HISTORY_SCHEMA = T.StructType([
 
 
 def raw_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw results table as delivered, read with its explicit schema."""
     return read_table(spark, data_dir, "match_results")
 
 
@@ -59,22 +60,27 @@ def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw results renamed into the match schema; every delivery kept."""
     return hist.normalize_results(raw_results(spark, data_dir))
 
 
 def season_floor(spark: SparkSession, data_dir: str, first: str = "2005-2006") -> DataFrame:
+    """Clean history from season ``first`` on."""
     return hist.season_floor(load_history(spark, data_dir), first)
 
 
 def last_n_seasons(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Matches of each competition's latest ``n`` seasons."""
     return hist.last_n_seasons(load_history(spark, data_dir), n).select("match_id", "competition", "season")
 
 
 def latest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest season of each competition and its highest week."""
     return hist.latest_season(load_history(spark, data_dir))
 
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two rows per match, one per side, with outcome and points."""
     sides = st.team_matches(load_history(spark, data_dir))
     return sides.select(
         "match_id", "venue", "competition", "season", "match_week", "date", "team",
@@ -83,10 +89,12 @@ def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played, won, drawn, lost, points and goals per team and season."""
     return st.team_totals(load_history(spark, data_dir))
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final table of every competition-season (lazy; nothing written)."""
     return st.season_standings(load_history(spark, data_dir))
 
 
@@ -101,18 +109,22 @@ def build_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner of every competition-season with its points."""
     return st.champions(season_standings(spark, data_dir))
 
 
 def season_table(spark: SparkSession, data_dir: str, season: str = "2024-2025") -> DataFrame:
+    """Display columns of one season's final tables, every competition."""
     return st.season_table(season_standings(spark, data_dir), season)
 
 
 def team_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct teams of every competition-season."""
     return st.team_roster(load_history(spark, data_dir))
 
 
 def team_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alphabetical integer codes of every competition's teams, from zero."""
     return st.team_dictionary(load_history(spark, data_dir))
 
 
@@ -162,6 +174,7 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 
 def season_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each competition's seasons in order, numbered from zero for a season picker."""
     seasons = load_history(spark, data_dir).select("competition", "season").distinct()
     w = Window.partitionBy("competition").orderBy("season")
     return seasons.withColumn("season_index", (F.row_number().over(w) - 1).cast("int"))
@@ -181,11 +194,13 @@ def sql_week_results(spark: SparkSession, data_dir: str, season: str = "2024-202
 
 
 def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month label such as 'August, 2025' of every match."""
     h = load_history(spark, data_dir)
     return h.select("match_id", F.date_format("date", "MMMM, yyyy").alias("month_year"))
 
 
 def month_cyclic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sine and cosine of each match's month on the yearly circle."""
     h = load_history(spark, data_dir)
     angle = 2 * F.pi() * F.month("date") / 12
     return h.select("match_id", F.sin(angle).alias("month_sin"), F.cos(angle).alias("month_cos"))
@@ -213,10 +228,12 @@ def _months(h: DataFrame) -> DataFrame:
 
 
 def season_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month labels of each competition-season, numbered by first appearance."""
     return _months(load_history(spark, data_dir)).select("competition", "season", "month_year", "month_index")
 
 
 def month_fixtures(spark: SparkSession, data_dir: str, season: str = "2024-2025", month_idx: int = 0) -> DataFrame:
+    """Matches of one month, picked by index, of a chosen season in every competition."""
     h = load_history(spark, data_dir).filter(F.col("season") == season)
     chosen = _months(h).filter(F.col("month_index") == month_idx).select("competition", "season", "month_year")
     labelled = h.withColumn("month_year", F.date_format("date", "MMMM, yyyy"))

@@ -18,6 +18,7 @@ def load_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixture names trimmed and mapped through the alias table, with match flags."""
     named = live.canonical_names(read_table(spark, data_dir, "fixtures"), read_table(spark, data_dir, "team_aliases"))
     return named.select("fixture_id", "home_team", "away_team", "home_mapped", "away_mapped")
 
@@ -48,12 +49,14 @@ def unmapped_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixture dates parsed from the accepted formats and rendered as yyyy/MM/dd."""
     fx = read_table(spark, data_dir, "fixtures")
     d = parse_fixture_date("date")
     return fx.select("fixture_id", d.alias("date_value"), render_date(d).alias("date_text"))
 
 
 def derive_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result letter from the goals, and the weekly refresh of the stored result."""
     fx = read_table(spark, data_dir, "fixtures")
     derived = result_from_goals("home_goals", "away_goals")
     both = F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
@@ -83,6 +86,7 @@ def conform(df: DataFrame, expected: list[tuple[str, T.DataType]] = EXPECTED_FEA
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixture table with every expected feature column, absent ones as typed nulls."""
     return conform(read_table(spark, data_dir, "fixtures"))
 
 
@@ -114,6 +118,7 @@ def audit_columns(df: DataFrame, columns: list[str] = AUDITED_COLUMNS) -> DataFr
 
 
 def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence and missing counts of the goal and label feature columns per competition."""
     return audit_columns(read_table(spark, data_dir, "fixtures"))
 
 
@@ -125,14 +130,17 @@ WEEKLY_STATE_COLUMNS = [
 
 
 def weekly_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fixture's form, points and goal totals of both teams at the start of its week."""
     return live.weekly_state(load_live(spark, data_dir)).select(*WEEKLY_STATE_COLUMNS)
 
 
 def weekly_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table position of every team at the start of every week, idle teams included."""
     return live.weekly_position(load_live(spark, data_dir))
 
 
 def weekly_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last five played meetings of each fixture's pair earlier in the season, by venue."""
     return live.weekly_head_to_head(load_live(spark, data_dir))
 
 
@@ -141,6 +149,7 @@ REFRESH_COLUMNS = ["fixture_id", "competition", "match_week", "home_team", "away
 
 
 def weekly_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live fixtures with refreshed results and the 25 weekly features (lazy)."""
     return live.weekly_features(load_live(spark, data_dir))
 
 
@@ -157,6 +166,7 @@ def refresh_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute position and points gaps of each live fixture."""
     return weekly_feature_table(spark, data_dir).select("fixture_id", "position_gap", "points_gap")
 
 

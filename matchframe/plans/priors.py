@@ -19,10 +19,12 @@ CURVE_COLUMNS = ["competition", "team", "match_week", "goals_for", "goals_agains
 
 
 def goal_curve(spark: SparkSession, data_dir: str, n_seasons: int = 4, weeks: int | None = None) -> DataFrame:
+    """Mean cumulative goals per team and week over each competition's latest seasons."""
     return pr.goal_curve(load_history(spark, data_dir), n_seasons, weeks)
 
 
 def pair_prior(spark: SparkSession, data_dir: str, n_seasons: int = 4, up_to_date=None) -> DataFrame:
+    """Mean goals of each team against each opponent at home and away, recent seasons."""
     return pr.pair_prior(load_history(spark, data_dir), n_seasons, up_to_date)
 
 
@@ -71,6 +73,7 @@ def pair_prior_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_goal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live fixture's curve values for both sides at its week; misses count zero."""
     f = load_live(spark, data_dir).select("fixture_id", "competition", "match_week", "home_team", "away_team")
     out = pr.attach_goal_curve(f, goal_curve(spark, data_dir))
     return out.select(
@@ -79,6 +82,7 @@ def attach_goal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_pair_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live fixture's pair prior for (home, away); misses count zero."""
     f = load_live(spark, data_dir).select("fixture_id", "competition", "home_team", "away_team")
     return pr.attach_pair_prior(f, pair_prior(spark, data_dir)).select(
         "fixture_id", "home_avg_h2h_goals", "away_avg_h2h_goals")
