@@ -160,9 +160,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint directory and read it back.
 
     Cuts the lineage like ``DataFrame.checkpoint`` but computes the input a
-    single time; the folder lives in the cluster's shared checkpoint area.
+    single time; the folder lives in the cluster's shared checkpoint area and is
+    removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    fs, hpath = _fs(spark, path)
+    fs.deleteOnExit(hpath)
     return spark.read.parquet(path)
