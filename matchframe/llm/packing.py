@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,22 +17,29 @@ from matchframe.sources.storage import materialize
 
 #: Pieces packed together by one group; each group leaves a few sequences part-filled.
 PIECES_PER_GROUP = 50_000
-#: Chunks of text whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 600_000
+#: Chunks of text whose tokens a Python worker remembers, twice over.
+REMEMBERED_CHUNKS = 500_000
 
 class _Tokens(dict):
-    """Remembered token ids (little-endian unsigned 32-bit) by chunk of text."""
+    """Remembered token ids (little-endian unsigned 32-bit) by chunk of text.
+
+    When it is full, what it holds becomes the older half: chunks found there
+    are taken over again, the others are forgotten with it.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer, self.older = Tokenizer.from_str(tokenizer_json), {}
 
     def learn(self, chunks: set[str]) -> None:
         """Tokenise the chunks not yet known, a thousand at a time as one spaced-out text."""
         if len(self) > REMEMBERED_CHUNKS:
+            self.older = dict(self)
             self.clear()
-        new = [c for c in chunks if c not in self]
+        missing = [c for c in chunks if c not in self]
+        self.update((c, self.older[c]) for c in missing if c in self.older)
+        new = [c for c in missing if c not in self]
         for at in range(0, len(new), 1000):
             some = new[at : at + 1000]
             encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
@@ -41,6 +49,12 @@ class _Tokens(dict):
             self.update((c, ids[i:j]) for c, i, j in zip(some, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
 
+@lru_cache(maxsize=1)
+def _tokens(tokenizer_json: str) -> _Tokens:
+    """The worker's remembered tokens, which later tasks in the same Python process find again."""
+    return _Tokens(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_tokens: bool = False) -> DataFrame:
     """Tokenise documents, end each with id 0 and cut those longer than ``capacity``.
 
@@ -51,7 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_token
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = _Tokens(tokenizer_json)
+        tokens = _tokens(tokenizer_json)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
@@ -74,26 +88,24 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     """Sequence number and offset for each piece, longest pieces first.
 
     ``open_[g]`` counts the sequences with ``g`` tokens left. A piece goes where
-    the sum of the squared counts becomes smallest (full and untouched sequences
-    don't count), into the tightest gap among equals.
+    the sum of the squared counts becomes smallest, into the tightest gap among
+    equals; a sequence is begun only for a piece that fits into none.
     """
     open_ = np.zeros(capacity + 1, dtype=np.int64)
     with_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
     sequence, offset, made = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
     for i in np.argsort(-lengths, kind="stable"):
         size = int(lengths[i])
-        gaps = open_[size:]
-        change = 2 * (open_[: capacity + 1 - size] - gaps) + 2
-        change[0] -= 1  # filled to the brim: no new gap to count
-        change[gaps == 0] = np.iinfo(np.int64).max
-        change[-1] = 2 * open_[capacity - size] + 1 if size < capacity else 0
-        gap = size + int(change.argmin())
-        if gap == capacity:
-            sequence[i], made = made, made + 1
-        else:
-            sequence[i] = with_gap[gap].pop()
+        gaps = open_[size:capacity]
+        if gaps.any():
+            change = 2 * (open_[: capacity - size] - gaps) + 2
+            change[0] -= 1  # filled to the brim: no new gap to count
+            change[gaps == 0] = np.iinfo(np.int64).max
+            gap = size + int(change.argmin())
+            sequence[i], offset[i] = with_gap[gap].pop(), capacity - gap
             open_[gap] -= 1
-            offset[i] = capacity - gap
+        else:
+            gap, sequence[i], made = capacity, made, made + 1
         if gap > size:
             with_gap[gap - size].append(int(sequence[i]))
             open_[gap - size] += 1

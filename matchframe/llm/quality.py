@@ -22,8 +22,8 @@ def _fence(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line reads like prose: closed by punctuation, no menu, no shouting, no boilerplate."""
-    ends = line.rlike(r"""[.!?:;,…»”"')\]][\x20\x09-\x0D]*$""")
+    """Whether a line reads like prose: has a sentence end, no menu, no shouting, no boilerplate."""
+    ends = line.rlike(r"""[.!?:;,…»”"')\]][\x20\x09-\x0D]*$|[.!?]\x20+\p{L}""")
     menu = line.rlike(r"([|»>•].*){3}")
     noise = line.rlike(r"([#*$%&<>]{3}.*){3}")
     shouting = (F.upper(line) == line) & line.rlike(r"(\p{L}+[^\p{L}]+){4}")
