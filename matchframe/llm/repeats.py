@@ -2,10 +2,10 @@
 
 A suffix array sorts every offset of the text. Here only sampled offsets are
 sorted, chosen by content so that equal strings are sampled at equal places.
-They start in the bucket of the 200-byte string that follows them. Buckets with
+They start in the bucket of the 100-byte string that follows them. Buckets with
 one member are done; the others are refined by the identifiers of what stands
-at later offsets. The identifier of a 400-byte string is made of those of its
-two halves, which the first step has computed, as in prefix doubling.
+at later offsets. Identifiers double their reach each time they are combined:
+that of 200 bytes is made of two of 100, that of 400 bytes of two of 200.
 """
 
 from __future__ import annotations
@@ -28,6 +28,11 @@ STRETCH = 1 << 20
 CONTEXTS, STRINGS = 4096, 3_000_000
 
 
+def _seed(length: int) -> int:
+    """Bytes that the first buckets are made of."""
+    return -(-length // 4)
+
+
 def _lowest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of each run of ``width`` values."""
     n = len(values) - width + 1
@@ -58,16 +63,16 @@ def _stretches(texts: list[bytes], length: int) -> Iterator[tuple[list[bytes], n
 
 def _buckets(texts: list[bytes], length: int) -> Iterator[dict[str, np.ndarray]]:
     """Sampled offsets: their bucket, the identifier of their context and the string starts they stand for."""
-    half = length // 2
+    seed = _seed(length)
     for parts, owners, offsets in _stretches(texts, length):
         sizes = np.array([len(p) for p in parts])
         begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         data = np.frombuffer(b"".join(parts), dtype=np.uint8)
         sums = running_fingerprint(data)
-        at = np.arange(len(data) - half + 1)
-        ids = span_fingerprints(sums, at, at + half)
+        at = np.arange(len(data) - seed + 1)
+        ids = span_fingerprints(sums, at, at + seed)
         place = np.uint64((1 << 22) - 1)
-        lowest = _lowest_ahead((ids & ~place) | at.astype(np.uint64), length - half + 1)
+        lowest = _lowest_ahead((ids & ~place) | at.astype(np.uint64), length - seed + 1)
         starts = np.concatenate([np.arange(b, b + n - length + 1) for b, n in zip(begins, sizes, strict=True)])
         sampled = (lowest[starts] & place).astype(np.int64)
         new = np.flatnonzero(np.diff(sampled, prepend=-1))
@@ -93,7 +98,7 @@ def _string_ids(texts: DataFrame, length: int) -> DataFrame:
     """Identifiers of all strings that the texts' open contexts stand for, packed by context."""
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        half = length // 2
+        seed = _seed(length)
         for batch in batches:
             rows = []
             for key, size, text, contexts in zip(batch["print"], batch["bytes"], batch["text"], batch["contexts"], strict=True):
@@ -101,12 +106,14 @@ def _string_ids(texts: DataFrame, length: int) -> DataFrame:
                 for c in contexts:
                     low, high = c["low"], c["high"]
                     sums = running_fingerprint(np.frombuffer(data[low : high + length], dtype=np.uint8))
-                    at = np.arange(high - low + 1)
-                    ids = mix(span_fingerprints(sums, at, at + half) * np.uint64(3) + span_fingerprints(sums, at + half, at + length))
+                    at = np.arange(high - low + length - seed + 1)
+                    ids = span_fingerprints(sums, at, at + seed)
+                    for later in (seed, length - 2 * seed):
+                        ids = mix(ids[: len(ids) - later] * np.uint64(3) + ids[later:])
                     share = ids % np.uint64(c["shares"])
                     for k in range(c["shares"]):
                         own = np.flatnonzero(share == k)
-                        rows.append((c["bucket"], k, key, size, c["times"], (at[own] + low).astype("<i8").tobytes(), ids[own].tobytes()))
+                        rows.append((c["bucket"], k, key, size, c["times"], (own + low).astype("<i8").tobytes(), ids[own].tobytes()))
             yield pd.DataFrame(rows, columns=["bucket", "share", "print", "bytes", "times", "starts", "ids"])
 
     return texts.mapInPandas(identify, "bucket long, share int, print long, bytes long, times long, starts binary, ids binary")
