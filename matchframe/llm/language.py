@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,9 @@ TRAINING_DOCS_PER_LANGUAGE = 1500
 #: Longer words are scored in runs of so many letters.
 LONGEST_RUN = 32
 #: Words whose scores a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+#: Documents whose words a worker holds at a time.
+DOCS_AT_ONCE = 500
 #: Probability of a letter that no piece covers, in every language.
 UNKNOWN_LETTER = 1e-7
 
@@ -110,13 +113,14 @@ def fit_piece_models(labelled: DataFrame, vocabulary: list[str]) -> tuple[list[s
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = PieceIndex(vocabulary)
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                words, times = np.unique([w for t in texts for w in _runs(t)], return_counts=True)
-                if not len(words):
+            for (lang, _), texts in batch.groupby(["lang", np.arange(len(batch)) // DOCS_AT_ONCE])["text"]:
+                seen_words = Counter(w for t in texts for w in _runs(t))
+                if not seen_words:
                     continue
+                words, times = list(seen_words), np.array(list(seen_words.values()))
                 order = np.argsort([-len(w) for w in words], kind="stable")
                 totals = np.zeros(len(vocabulary))
-                for _, _, live, piece in _arcs([str(words[i]) for i in order], index):
+                for _, _, live, piece in _arcs([words[i] for i in order], index):
                     hit = piece >= 0
                     totals += np.bincount(piece[hit], times[order[:live]][hit], len(vocabulary))
                 seen = np.flatnonzero(totals)
@@ -145,26 +149,27 @@ def identify_language(docs: DataFrame, languages: list[str], odds: np.ndarray, v
     def predicted(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index, known, scores = PieceIndex(vocabulary), {}, np.zeros((0, len(languages)))
         for batch in texts:
-            words = [_runs(t) if languages else [] for t in batch]
-            if len(known) > REMEMBERED_WORDS:
-                known, scores = {}, scores[:0]
-            new = list({w for ws in words for w in ws if w not in known})
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            fresh = [word_scores(new[i : i + 20_000], index, odds) for i in range(0, len(new), 20_000)]
-            scores = np.concatenate([scores, *fresh])
             labels, shares = [], []
-            for ws in words:
-                if not ws:
-                    labels.append(UNDETERMINED)
-                    shares.append(0.0)
-                    continue
-                total = scores[[known[w] for w in ws]].sum(axis=0)
-                best = int(total.argmax())
-                labels.append(languages[best])
-                shares.append(float(1 / np.exp(np.maximum(total - total[best], -700)).sum()))
+            for at in range(0, len(batch), DOCS_AT_ONCE):
+                words = [_runs(t) if languages else [] for t in batch.iloc[at : at + DOCS_AT_ONCE]]
+                if len(known) > REMEMBERED_WORDS:
+                    known, scores = {}, scores[:0]
+                new = list({w for ws in words for w in ws if w not in known})
+                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                scores = np.concatenate([scores, *(word_scores(new[i : i + 5000], index, odds) for i in range(0, len(new), 5000))])
+                for ws in words:
+                    if not ws:
+                        labels.append(UNDETERMINED)
+                        shares.append(0.0)
+                        continue
+                    total = scores[[known[w] for w in ws]].sum(axis=0)
+                    best = int(total.argmax())
+                    labels.append(languages[best])
+                    shares.append(float(1 / np.exp(np.maximum(total - total[best], -700)).sum()))
             yield pd.DataFrame({"lang_pred": labels, "score": shares})
 
-    guess = F.pandas_udf(predicted, "lang_pred string, score double")
+    # Not declared deterministic, so that Spark runs it once even where the result is also filtered on.
+    guess = F.pandas_udf(predicted, "lang_pred string, score double").asNondeterministic()
     return kept.withColumn("_guess", guess("text")).select(*(kept[c] for c in kept.columns), "_guess.lang_pred", "_guess.score")
 
 

@@ -18,7 +18,7 @@ from matchframe.sources.storage import materialize
 #: Pieces packed together by one group; each group leaves a few sequences part-filled.
 PIECES_PER_GROUP = 50_000
 #: Chunks of text whose tokens a Python worker remembers, twice over.
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 250_000
 
 class _Tokens(dict):
     """Remembered token ids (little-endian unsigned 32-bit) by chunk of text.
@@ -67,8 +67,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_token
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _tokens(tokenizer_json)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
                 chunks = [text.replace("\n", " ").split(" ") if text else [] for text in part["text"]]
                 tokens.learn({c for cs in chunks for c in cs})
                 rows = []

@@ -103,12 +103,11 @@ def count_tokens(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = _Counts(LongestMatch(vocabulary))
         for batch in batches:
-            words = [text.split() if text else [] for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_words": [len(w) for w in words],
-                "n_tokens": [sum(map(counts.__getitem__, w)) for w in words],
-            })
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                words = text.split() if text else []
+                rows.append((doc_id, len(words), sum(map(counts.__getitem__, words))))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInPandas(counted, "doc_id long, n_words long, n_tokens long")
 
