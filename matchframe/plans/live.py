@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from matchframe.functions import parse_fixture_date, render_date, result_from_goals
 from matchframe.operators import live
 from matchframe.sources.storage import dataset_dir, write_new_version
-from matchframe.sources.tables import read_table
+from matchframe.sources.tables import read_stored, read_table
 
 
 def load_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def conform(df: DataFrame, expected: list[tuple[str, T.DataType]] = EXPECTED_FEA
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixture table with every expected feature column, absent ones as typed nulls."""
-    return conform(read_table(spark, data_dir, "fixtures"))
+    return conform(read_stored(spark, data_dir, "fixtures"))
 
 
 # Goal and label feature columns whose presence the audit reports, in report order.
@@ -119,7 +119,7 @@ def audit_columns(df: DataFrame, columns: list[str] = AUDITED_COLUMNS) -> DataFr
 
 def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence and missing counts of the goal and label feature columns per competition."""
-    return audit_columns(read_table(spark, data_dir, "fixtures"))
+    return audit_columns(read_stored(spark, data_dir, "fixtures"))
 
 
 WEEKLY_STATE_COLUMNS = [

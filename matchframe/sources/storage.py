@@ -78,19 +78,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned, replacing only the partitions it contains.
+    """Write ``df`` partitioned in place of all that ``path`` held before.
 
-    Rows are first hash-partitioned by the partition columns so each output
-    folder is written by one task: one file per folder instead of one per
-    task and folder.
+    Rows are gathered by the partition columns, so a small folder is written by
+    one task; Spark splits the folders that are too large for one.
     """
-    (
-        df.repartition(*partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
 def _version_of(name: str) -> int | None:
@@ -127,15 +120,14 @@ def write_new_version(df: DataFrame, base: str, version: int | None = None) -> s
     Every attempt writes into a folder of its own (``version-<n>-<attempt>``) and a
     version counts once Spark's committer marked it complete, so nothing is
     ever overwritten or deleted and readers only see whole tables. Without an
-    explicit number the next one after all attempts is taken. An explicit
+    explicit number the one after the last complete version is taken. An explicit
     number that is already complete is kept as it is: a replayed batch
     changes nothing.
     """
     spark = df.sparkSession
     done = _complete_versions(spark, base)
     if version is None:
-        seen = [v for v in (_version_of(n) for n in list_children(spark, base)) if v is not None]
-        version = (max(seen) + 1) if seen else 1
+        version = max(done, default=0) + 1
     elif version in done:
         return done[version]
     path = f"{base}/{_VERSION_PREFIX}{version:06d}-{uuid.uuid4().hex[:8]}"

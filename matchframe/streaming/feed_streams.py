@@ -23,12 +23,11 @@ _REPORT_STATE = ["fixture_id", "feed_id", "hg", "ag", "reported_at"]
 
 
 def feed_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
-    """The result feed as a stream of Parquet files in ``data_dir``."""
+    """The result feed in ``data_dir`` as a stream: single Parquet files or folders of them."""
     return (
         spark.readStream.schema(SCHEMAS["result_feed"])
-        .option("pathGlobFilter", "result_feed*.parquet")
         .option("maxFilesPerTrigger", max_files)
-        .parquet(data_dir)
+        .parquet(f"{data_dir}/result_feed*.parquet")
     )
 
 
