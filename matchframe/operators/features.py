@@ -9,10 +9,14 @@ season and team; pair features from a window per unordered team pair.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.operators.evaluation import ordinal_index
+from matchframe.functions import outcome_for, points_for_outcome
 from matchframe.operators.standings import team_matches, team_roster
 
 FORM_N = 5
@@ -31,6 +35,7 @@ FEATURE_COLUMNS = [
 
 _SEASON_TEAM = ["competition", "season", "team"]
 _ORDER = ["date", "match_id"]
+_POSITIONS = pa.schema([("match_id", pa.int64()), ("home_position", pa.int32()), ("away_position", pa.int32())])
 
 
 def _team_window(lo, hi) -> Window:
@@ -97,169 +102,53 @@ def running_totals(history: DataFrame) -> DataFrame:
     return fold_sides(side_state(history), cols)
 
 
-def match_position(history: DataFrame, roster_limit: int = 256) -> DataFrame:
+def match_position(history: DataFrame) -> DataFrame:
     """Each side's league position just before the match, among all the season's teams.
 
-    Seasons whose roster has at most ``roster_limit`` teams pair every match
-    with the roster (fan-out bounded by ``roster_limit``); larger seasons use
-    an exact count of teams ahead over a dyadic decomposition of the table
-    order, whose size grows with ``matches x log(matches)`` instead of
-    ``matches x teams``. Both give identical ranks.
-    """
-    sizes = team_roster(history).groupBy("competition", "season").agg(F.count("*").alias("_teams"))
-    large_seasons = sizes.filter(F.col("_teams") > roster_limit).select("competition", "season")
-    if large_seasons.limit(1).count() == 0:
-        return _positions_by_roster(history)
-    if sizes.filter(F.col("_teams") <= roster_limit).limit(1).count() == 0:
-        return _positions_by_count(history)
-    small = history.join(large_seasons, ["competition", "season"], "left_anti")
-    large = history.join(large_seasons, ["competition", "season"], "left_semi")
-    return _positions_by_roster(small).unionByName(_positions_by_count(large))
-
-
-def _positions_by_count(history: DataFrame) -> DataFrame:
-    """Exact positions as 1 + the number of teams whose table key is ahead, without pairing teams.
-
-    1. Every state a team passes through in a season (start, then after
-       each match) gets an integer code increasing with table order (points,
-       goal difference, goals scored, then name reversed); codes are numbered
-       per season in points blocks, so no task sorts a whole season.
-    2. Each match moves its two teams from one code to another: an event of
-       weight -1 at the old code and +1 at the new one; every roster team
-       starts with +1 at its zero state.
-    3. "Codes above q" splits into at most B dyadic code ranges (B bits);
-       events are added to all B ranges that contain them, and each side
-       asks the ranges that make up "above its code" for the running sum of
-       events strictly before its match in (date, match_id) order.
-    Running sums are taken per date block plus an offset from earlier dates,
-    so windows never span more than one day of one range.
+    Spark sums every team's points and goals up to the start of each month of
+    play, then replays the months side by side: a month's task holds the
+    season's table and one month of its matches, never a whole season.
     """
-    cs = F.concat_ws("\u0001", "competition", "season")
-    sides = team_matches(history).withColumn("cs", cs)
-    upto = Window.partitionBy("cs", "team").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    gd = F.col("goals_for") - F.col("goals_against")
-    walked = sides.select(
-        "cs", "team", "venue", *_ORDER,
-        F.sum("points").over(upto).alias("pa"), F.sum(gd).over(upto).alias("ga_"),
-        F.sum("goals_for").over(upto).alias("fa"),
-        F.col("points").alias("dp"), gd.alias("dg"), F.col("goals_for").alias("df"),
-    ).withColumns({
-        "pb": F.col("pa") - F.col("dp"), "gb": F.col("ga_") - F.col("dg"), "fb": F.col("fa") - F.col("df"),
-    })
-    zero = sides.select("cs", "team").distinct().select(
-        "cs", "team", F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("g"),
-        F.lit(0).cast("long").alias("f"))
-    states = walked.select("cs", "team", F.col("pa").alias("p"), F.col("ga_").alias("g"),
-                           F.col("fa").alias("f")).unionByName(zero).distinct()
-    coded = ordinal_index(states, "cs", ["p"], ["g", "f", F.col("team").desc()], name="code")
-    codes = coded.select("cs", "team", "p", "g", "f", "code")
-    with_codes = walked.join(
-        codes.withColumnsRenamed({"p": "pb", "g": "gb", "f": "fb", "code": "cb"}), ["cs", "team", "pb", "gb", "fb"]
-    ).join(codes.withColumnsRenamed({"p": "pa", "g": "ga_", "f": "fa", "code": "ca"}),
-           ["cs", "team", "pa", "ga_", "fa"])
-    bits = max(1, int(codes.agg(F.max("code")).first()[0] or 0).bit_length())
-    start_date = F.lit("0001-01-01").cast("date")
-    events = with_codes.select(
-        "cs", "date", "match_id", F.lit(1).alias("kind"),
-        F.inline(F.array(F.struct(F.col("cb").alias("c"), F.lit(-1).alias("w")),
-                         F.struct(F.col("ca").alias("c"), F.lit(1).alias("w")))),
-    ).unionByName(
-        codes.join(zero.select("cs", "team", "p", "g", "f"), ["cs", "team", "p", "g", "f"], "left_semi").select(
-            "cs", start_date.alias("date"), F.lit(-1).cast("long").alias("match_id"), F.lit(1).alias("kind"),
-            F.col("code").alias("c"), F.lit(1).alias("w"))
+    month = ["competition", "season", "month"]
+    h = history.withColumn("month", F.trunc("date", "month"))
+    gained = team_matches(h).groupBy(*_SEASON_TEAM, "month").agg(
+        F.sum("points").alias("points"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+        F.sum("goals_for").alias("goals_for"),
     )
-    levels = F.sequence(F.lit(0), F.lit(bits - 1))
-    ev = events.select("cs", "date", "match_id", "kind", "w", F.explode(levels).alias("l"), "c").select(
-        "cs", "l", F.expr("shiftright(c, l)").alias("node"), "date", "match_id", "kind", "w",
-        F.lit(None).cast("string").alias("venue"))
-    qs = with_codes.select("cs", "date", "match_id", "venue", F.col("cb").alias("q"), F.explode(levels).alias("l"))
-    qs = qs.filter(F.expr("shiftright(q, l) % 2 = 0")).select(
-        "cs", "l", F.expr("shiftright(q, l) + 1").alias("node"), "date", "match_id",
-        F.lit(0).alias("kind"), F.lit(0).alias("w"), "venue")
-    allrows = ev.unionByName(qs)
-    day_totals = allrows.groupBy("cs", "l", "node", "date").agg(F.sum("w").alias("dw"))
-    earlier = Window.partitionBy("cs", "l", "node").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = day_totals.select("cs", "l", "node", "date",
-                                F.coalesce(F.sum("dw").over(earlier), F.lit(0)).alias("off"))
-    same_day = Window.partitionBy("cs", "l", "node", "date").orderBy("match_id", "kind").rowsBetween(
-        Window.unboundedPreceding, 0)
-    asked = allrows.withColumn("within", F.sum("w").over(same_day)).filter(F.col("kind") == 0)
-    ahead = asked.join(offsets, ["cs", "l", "node", "date"]).groupBy("match_id", "venue").agg(
-        F.sum(F.col("off") + F.col("within")).alias("ahead"))
-    pos = with_codes.select("match_id", "venue").join(ahead, ["match_id", "venue"], "left").select(
-        "match_id", "venue", (F.coalesce("ahead", F.lit(0)) + 1).cast("int").alias("position"))
-    return pos.groupBy("match_id").agg(
-        F.first(F.when(F.col("venue") == "home", F.col("position")), ignorenulls=True).alias("home_position"),
-        F.first(F.when(F.col("venue") == "away", F.col("position")), ignorenulls=True).alias("away_position"),
+    earlier = Window.partitionBy(*_SEASON_TEAM).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    tables = (
+        team_roster(h).join(h.select(*month).distinct(), ["competition", "season"])
+        .join(gained, [*_SEASON_TEAM, "month"], "left")
+        .select(*month, "team", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c)
+                                  for c in ("points", "goal_diff", "goals_for")])
     )
-
-
-def _positions_by_roster(history: DataFrame) -> DataFrame:
-    """Positions for seasons with small rosters: every match is paired with its season's roster.
-
-    Ranking at a point in time depends on teams not playing, so every match
-    is paired with its season's roster. The two sides' own totals before the
-    match (running sums over the side view) travel with the pairs; each
-    roster team's totals just before the match come from an as-of lookup:
-    pairs and played-match rows share one window per team-season, and pairs
-    sort before the match they ask about. A match's ranks are then counts of
-    teams ahead of each side, a partial (map-side) aggregate per match.
-    Rows grow by the roster size, within a season only.
-    """
-    sides = team_matches(history)
-    upto = Window.partitionBy(*_SEASON_TEAM).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    gd = F.col("goals_for") - F.col("goals_against")
-    after = sides.select(
-        *_SEASON_TEAM, *_ORDER, "venue",
-        F.sum("points").over(upto).alias("p"),
-        F.sum(gd).over(upto).alias("gd"),
-        F.sum("goals_for").over(upto).alias("gf"),
-        F.col("points").alias("dp"), gd.alias("dgd"), F.col("goals_for").alias("dgf"),
-    )
-    events = after.select(
-        *_SEASON_TEAM, *_ORDER, F.lit(1).alias("kind"), "p", "gd", "gf",
-        *[F.lit(None).cast(t).alias(c) for c, t in _PAIR_FIELDS],
-    )
-    before = after.select(
-        "match_id", "venue",
-        F.struct((F.col("p") - F.col("dp")).alias("p"), (F.col("gd") - F.col("dgd")).alias("gd"),
-                 (F.col("gf") - F.col("dgf")).alias("gf"), F.col("team").alias("t")).alias("k"),
-    ).groupBy("match_id").agg(
-        F.first(F.when(F.col("venue") == "home", F.col("k")), ignorenulls=True).alias("h"),
-        F.first(F.when(F.col("venue") == "away", F.col("k")), ignorenulls=True).alias("a"),
-    )
-    roster = team_roster(history)
-    pairs = history.select("competition", "season", "match_id", "date").join(before, "match_id").join(
-        roster, ["competition", "season"]
-    ).select(
-        *_SEASON_TEAM, *_ORDER, F.lit(0).alias("kind"),
-        F.lit(None).cast("long").alias("p"), F.lit(None).cast("long").alias("gd"),
-        F.lit(None).cast("long").alias("gf"), "h", "a",
+    matches = h.select(
+        *month, *_ORDER, "home_team", "away_team", "home_goals", "away_goals",
+        points_for_outcome(outcome_for("result", True)).alias("home_points"),
+        points_for_outcome(outcome_for("result", False)).alias("away_points"),
     )
-    asof = Window.partitionBy(*_SEASON_TEAM).orderBy(*_ORDER, "kind").rowsBetween(Window.unboundedPreceding, 0)
-    state = events.unionByName(pairs).select(
-        "match_id", "team", "kind", "h", "a",
-        *[F.coalesce(F.last(c, ignorenulls=True).over(asof), F.lit(0)).alias(c) for c in ("p", "gd", "gf")],
-    ).filter(F.col("kind") == 0)
-
-    def ahead(side: str) -> F.Column:
-        s = F.col(side)
-        better = (
-            (F.col("p") > s.p)
-            | ((F.col("p") == s.p) & (F.col("gd") > s.gd))
-            | ((F.col("p") == s.p) & (F.col("gd") == s.gd) & (F.col("gf") > s.gf))
-            | ((F.col("p") == s.p) & (F.col("gd") == s.gd) & (F.col("gf") == s.gf) & (F.col("team") < s.t))
-        )
-        return F.count_if(better)
-
-    return state.groupBy("match_id").agg(
-        (ahead("h") + 1).cast("int").alias("home_position"),
-        (ahead("a") + 1).cast("int").alias("away_position"),
-    )
-
-
-_SIDE_KEY = "struct<p: bigint, gd: bigint, gf: bigint, t: string>"
-_PAIR_FIELDS = [("h", _SIDE_KEY), ("a", _SIDE_KEY)]
+    # Both sides come from one table: new column identities keep the grouping keys apart.
+    matches = matches.toDF(*matches.columns)
+    return tables.groupBy(*month).cogroup(matches.groupBy(*month)).applyInArrow(
+        _replay_month, "match_id long, home_position int, away_position int")
+
+
+def _replay_month(table: pa.Table, matches: pa.Table) -> pa.Table:
+    """Positions before each match of one month, keeping the table sorted from match to match."""
+    standing = {r["team"]: (-r["points"], -r["goal_diff"], -r["goals_for"], r["team"]) for r in table.to_pylist()}
+    ranked = sorted(standing.values())
+    positions = []
+    for m in sorted(matches.to_pylist(), key=itemgetter(*_ORDER)):
+        home, away = (bisect_left(ranked, standing[m[side]]) + 1 for side in ("home_team", "away_team"))
+        positions.append({"match_id": m["match_id"], "home_position": home, "away_position": away})
+        for side, other in (("home", "away"), ("away", "home")):
+            team, scored = m[f"{side}_team"], m[f"{side}_goals"]
+            p, gd, gf, _ = standing[team]
+            del ranked[bisect_left(ranked, standing[team])]
+            standing[team] = (p - m[f"{side}_points"], gd - scored + m[f"{other}_goals"], gf - scored, team)
+            insort(ranked, standing[team])
+    return pa.Table.from_pylist(positions, _POSITIONS)
 
 
 def head_to_head(history: DataFrame, n: int = FORM_N) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import features as feat
 from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
-from matchframe.sources.storage import dataset_dir, materialize, replace_partitions
+from matchframe.sources.storage import dataset_dir, materialize, write_new_version
 from matchframe.sources.tables import read_table
 
 
@@ -52,9 +52,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table and write it partitioned by competition and season."""
-    out = dataset_dir(spark, data_dir, "match_features")
-    replace_partitions(feature_table(spark, data_dir), out, ["competition", "season"])
-    stored = spark.read.parquet(out)
+    table = feature_table(spark, data_dir)
+    out = write_new_version(table, dataset_dir(spark, data_dir, "match_features"),
+                            partition_by=("competition", "season"))
+    stored = spark.read.schema(table.schema).parquet(out)
     return stored.select(
         "match_id", "competition", "season", "match_week", "home_team", "away_team", "result",
         *feat.FEATURE_COLUMNS,

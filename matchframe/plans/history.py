@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from matchframe.operators import history as hist
 from matchframe.operators import standings as st
-from matchframe.sources.storage import dataset_dir, materialize, replace_partitions
+from matchframe.sources.storage import dataset_dir, latest_version, materialize, write_new_version
 from matchframe.sources.tables import read_table
 
 HISTORY_SCHEMA = T.StructType([
@@ -38,19 +38,18 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and normalise raw results, quarantine bad rows, write ``H``.
 
-    Writes the clean history partitioned by competition and season (replacing
-    only the partitions present), the quarantined deliveries with their
-    reasons, and a per-competition count report. Returns ``H`` as written.
+    Writes new versions of the clean history, partitioned by competition and
+    season, of the quarantined deliveries with their reasons, and of a
+    per-competition count report. Returns ``H`` as written.
     """
     raw = raw_results(spark, data_dir)
     # The deduplicated, normalised deliveries feed three outputs: aggregate the raw rows once.
     latest = materialize(hist.normalized_latest(raw))
-    out = dataset_dir(spark, data_dir, "history")
-    replace_partitions(hist.clean_history(raw, latest), out, ["competition", "season"])
-    quarantine = hist.quarantined_rows(raw, latest)
-    quarantine.write.mode("overwrite").parquet(dataset_dir(spark, data_dir, "history_quarantine"))
+    out = write_new_version(hist.clean_history(raw, latest), dataset_dir(spark, data_dir, "history"),
+                            partition_by=("competition", "season"))
+    write_new_version(hist.quarantined_rows(raw, latest), dataset_dir(spark, data_dir, "history_quarantine"))
     report = hist.ingest_report(hist.history_quality(raw, latest, with_quarantined=True))
-    report.write.mode("overwrite").parquet(dataset_dir(spark, data_dir, "history_report"))
+    write_new_version(report, dataset_dir(spark, data_dir, "history_report"))
     return spark.read.schema(HISTORY_SCHEMA).parquet(out).select(*hist.HISTORY_COLUMNS)
 
 
@@ -103,8 +102,15 @@ def build_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the seasons present are replaced in the output; others stay as stored.
     """
-    standings = season_standings(spark, data_dir)
-    replace_partitions(standings, dataset_dir(spark, data_dir, "standings"), ["season"])
+    base = dataset_dir(spark, data_dir, "standings")
+    standings = materialize(season_standings(spark, data_dir))
+    stored = latest_version(spark, base)
+    whole = standings
+    if stored:
+        others = spark.read.schema(standings.schema).parquet(stored).join(
+            standings.select("season").distinct(), "season", "left_anti")
+        whole = standings.unionByName(others)
+    write_new_version(whole, base, partition_by=("season",))
     return standings
 
 

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "version-"
 
@@ -77,15 +78,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned in place of all that ``path`` held before.
-
-    Rows are gathered by the partition columns, so a small folder is written by
-    one task; Spark splits the folders that are too large for one.
-    """
-    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-
-
 def _version_of(name: str) -> int | None:
     if not name.startswith(_VERSION_PREFIX):
         return None
@@ -114,7 +106,8 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return found[max(found)] if found else None
 
 
-def write_new_version(df: DataFrame, base: str, version: int | None = None) -> str:
+def write_new_version(df: DataFrame, base: str, version: int | None = None, partition_by: tuple[str, ...] = (),
+                      file_format: str = "parquet", **options: str) -> str:
     """Write ``df`` as a new version of the table at ``base``; return its folder.
 
     Every attempt writes into a folder of its own (``version-<n>-<attempt>``) and a
@@ -123,6 +116,10 @@ def write_new_version(df: DataFrame, base: str, version: int | None = None) -> s
     explicit number the one after the last complete version is taken. An explicit
     number that is already complete is kept as it is: a replayed batch
     changes nothing.
+
+    With ``partition_by`` there is one folder per value. Rows are gathered by
+    those columns, so one task writes a small folder; Spark splits the folders that
+    are too large for one.
     """
     spark = df.sparkSession
     done = _complete_versions(spark, base)
@@ -131,10 +128,19 @@ def write_new_version(df: DataFrame, base: str, version: int | None = None) -> s
     elif version in done:
         return done[version]
     path = f"{base}/{_VERSION_PREFIX}{version:06d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").partitionBy(*partition_by).format(file_format).options(**options).save(path)
     return path
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Short text that changes with the rows of ``df`` but not with their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+    total = df.agg(F.sum(row_hash.cast("decimal(20,0)"))).first()[0]
+    return hashlib.sha1(str(total).encode()).hexdigest()[:12]
+
+
 def materialize_if_absent(spark: SparkSession, base: str, build) -> tuple[DataFrame, bool]:
     """Read the stored table at ``base``; build and store it first when there is none.
 

@@ -74,19 +74,32 @@ def stream_merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("fixture_id", "home_goals", "away_goals", "result", "feed_id")
 
 
+def _keep_first_reports(batch: DataFrame, batch_id: int, base: str, f: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each fixture's earliest valid report among this and all earlier batches, stored as a version."""
+    spark = batch.sparkSession
+    reports = fd.first_reports(fd.matched(fd.validated(batch), f, aliases)).select(*_REPORT_STATE)
+    stored = _state(spark, base, reports.limit(0))
+    firsts = stored.unionByName(reports).groupBy("fixture_id").agg(
+        F.min_by(F.struct(*_REPORT_STATE[1:]), F.struct("reported_at", "feed_id")).alias("r")
+    ).select("fixture_id", "r.*")
+    return spark.read.parquet(write_new_version(firsts, base, batch_id + 1))
+
+
 def stream_settle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle pending ledger rows with the first valid report of their fixture, as reports arrive."""
+    """Settle pending ledger rows with the earliest valid report of their fixture, as reports arrive.
+
+    A row follows an earlier report that arrives after it was settled.
+    """
     base = dataset_dir(spark, data_dir, "stream_ledger")
     f = load_live(spark, data_dir)
     aliases = read_table(spark, data_dir, "team_aliases")
     ledger0 = read_table(spark, data_dir, "prediction_ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        m = fd.matched(fd.validated(batch), f, aliases)
-        firsts = fd.first_reports(m).join(f.select("fixture_id", *led.KEY), "fixture_id").select(
+        firsts = _keep_first_reports(batch, batch_id, f"{base}/reports", f, aliases)
+        played = firsts.join(f.select("fixture_id", *led.KEY), "fixture_id").select(
             *led.KEY, F.col("hg").alias("home_goals"), F.col("ag").alias("away_goals"))
-        current = _state(spark, f"{base}/ledger", ledger0)
-        write_new_version(led.settle(current, firsts), f"{base}/ledger", batch_id + 1)
+        write_new_version(led.settle(ledger0, played), f"{base}/ledger", batch_id + 1)
 
     _run(feed_stream(spark, data_dir), handle, f"{base}/_checkpoint")
     out = _state(spark, f"{base}/ledger", ledger0)
@@ -104,12 +117,7 @@ def stream_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("ag"), F.lit(None).cast("timestamp").alias("reported_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        m = fd.matched(fd.validated(batch), f, aliases)
-        both = _state(spark, f"{base}/counted", empty).unionByName(fd.first_reports(m).select(*_REPORT_STATE))
-        counted = both.groupBy("fixture_id").agg(
-            F.min_by(F.struct(*_REPORT_STATE[1:]), F.struct("reported_at", "feed_id")).alias("r")
-        ).select("fixture_id", "r.*")
-        write_new_version(counted, f"{base}/counted", batch_id + 1)
+        _keep_first_reports(batch, batch_id, f"{base}/counted", f, aliases)
 
     _run(feed_stream(spark, data_dir), handle, f"{base}/_checkpoint")
     return fd.team_totals_from_reports(f, _state(spark, f"{base}/counted", empty))

@@ -90,11 +90,8 @@ def test_match_position_against_brute_force(spark):
          for m, w, d, h, a, hg, ag in rows],
         "competition string, season string, match_id long, match_week int, date date, home_team string, "
         "away_team string, home_goals int, away_goals int, result string")
-    expected = _brute_positions(rows)
-    for limit in (64, 0):  # roster pairing, then the exact count of teams ahead
-        got = {r.match_id: (r.home_position, r.away_position)
-               for r in feat.match_position(df, roster_limit=limit).collect()}
-        assert got == expected
+    got = {r.match_id: (r.home_position, r.away_position) for r in feat.match_position(df).collect()}
+    assert got == _brute_positions(rows)
 
 
 # Made-up pages for the extraction tests.
@@ -152,17 +149,16 @@ def test_replayed_version_is_kept(spark, tmp_path):
     assert spark.read.parquet(latest_version(spark, base)).count() == 7
 
 
-def test_match_position_mixed_methods(spark):
-    """One season small enough for roster pairing, one above the limit: both exact at once."""
+def test_match_position_in_small_and_very_large_seasons(spark):
     rng = random.Random(11)
     frames, expected = [], {}
-    for comp, teams, first_id in (("S", ["Ant", "Bee", "Cat", "Dog"], 1000), ("L", list("PQRSTUVW"), 2000)):
+    for comp, teams, first_id in (("S", ["Ant", "Bee", "Cat", "Dog"], 1000), ("L", [f"Team {i}" for i in range(1100)], 2000)):
         rows, mid = [], first_id
-        for week in range(1, 7):
+        for week in range(1, 4):
             order = rng.sample(teams, len(teams))
             for i in range(0, len(order), 2):
                 mid += 1
-                rows.append((mid, week, dt.date(2023, 9, 1) + dt.timedelta(days=7 * week),
+                rows.append((mid, week, dt.date(2023, 9, 1) + dt.timedelta(days=13 * week),
                              order[i], order[i + 1], rng.randint(0, 2), rng.randint(0, 2)))
         expected.update(_brute_positions(rows))
         frames += [(comp, "2023-2024", m, w, d, h, a, hg, ag, "H" if hg > ag else "A" if hg < ag else "D")
@@ -171,5 +167,5 @@ def test_match_position_mixed_methods(spark):
         frames, "competition string, season string, match_id long, match_week int, date date, home_team string, "
                 "away_team string, home_goals int, away_goals int, result string")
     got = {r.match_id: (r.home_position, r.away_position)
-           for r in feat.match_position(df, roster_limit=5).collect()}
+           for r in feat.match_position(df).collect()}
     assert got == expected

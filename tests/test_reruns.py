@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.operators import pages
-from matchframe.plans import live
+from matchframe.plans import history, live, model
 from matchframe.plans import pages as page_jobs
-from matchframe.sources.storage import list_children, replace_partitions, write_new_version
+from matchframe.sources.storage import latest_version, list_children, write_new_version
 from matchframe.streaming import feed_streams
 
 
@@ -63,10 +63,66 @@ def test_feed_in_a_folder_streams_like_one_file(spark, sf001, tmp_path):
 
 
 def test_a_rewritten_table_keeps_no_old_partition(spark, tmp_path):
-    path = str(tmp_path / "table")
-    replace_partitions(spark.range(10).selectExpr("id", "id % 3 AS part"), path, ["part"])
-    replace_partitions(spark.range(4).selectExpr("id", "id % 2 AS part"), path, ["part"])
-    assert spark.read.parquet(path).count() == 4
+    base = str(tmp_path / "table")
+    write_new_version(spark.range(10).selectExpr("id", "id % 3 AS part"), base, partition_by=("part",))
+    write_new_version(spark.range(4).selectExpr("id", "id % 2 AS part"), base, partition_by=("part",))
+    assert spark.read.parquet(latest_version(spark, base)).count() == 4
+
+
+def _folder_with(tmp_path, source, *linked):
+    """A data folder whose ``linked`` tables are those of ``source``."""
+    for name in linked:
+        os.symlink(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def test_ingest_follows_changed_input(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "match_results.parquet"))
+    path = str(tmp_path / "match_results.parquet")
+    raw.filter("season < '2020'").write.parquet(path)
+    first = history.ingest_match_history(spark, str(tmp_path)).count()
+    raw.filter("season >= '2020'").write.mode("append").parquet(path)
+    assert history.ingest_match_history(spark, str(tmp_path)).count() > first > 0
+
+
+def test_ledger_follows_an_earlier_report_that_arrives_later(spark, sf001, tmp_path):
+    folder = _folder_with(tmp_path, sf001, "fixtures", "team_aliases", "prediction_ledger")
+    key = ["competition", "season", "match_week", "home_team", "away_team"]
+    pending = spark.read.parquet(f"{folder}/prediction_ledger.parquet").groupBy(*key).agg(
+        F.min_by("prediction_status", "ledger_row").alias("status"), F.min("ledger_row").alias("ledger_row"))
+    row = pending.filter("status = 'pending'").join(live.load_live(spark, folder), key, "left_semi").orderBy("ledger_row").first()
+    # Made-up reports of one match: the later one is delivered first.
+    for feed_id, goals, day in ((1, ("3", "0"), 9), (2, ("0", "2"), 8)):
+        report = (feed_id, *[row[c] for c in key], *goals, datetime.datetime(2025, 9, day), "desk")
+        spark.createDataFrame([report], feed_streams.SCHEMAS["result_feed"]).coalesce(1).write.mode("append").parquet(
+            f"{folder}/result_feed.parquet")
+    settled = feed_streams.stream_settle_ledger(spark, folder).filter(F.col("ledger_row") == row.ledger_row).first()
+    assert (settled.actual_home_goals, settled.actual_away_goals, settled.actual_result) == (0.0, 2.0, "A")
+
+
+def test_weekly_training_rows_precede_their_test_week(spark):
+    past = spark.createDataFrame([("Ended", "2018-2019", 30, "train", 1.0, "2019-2020"), ("Current", "2023-2024", 30, "train", 1.0, "2024-2025")],
+                                 "competition string, season string, match_week int, role string, weight double, latest_season string")
+    latest = spark.createDataFrame([(c, s, w) for c, s in (("Ended", "2019-2020"), ("Current", "2024-2025")) for w in range(1, 21)],
+                                   "competition string, season string, match_week int")
+    rows = model.weekly_training_rows(past, latest, "2019-2020", 15, 10).collect()
+    assert {r.competition for r in rows} == {"Ended"}
+    assert sorted((r.season, r.match_week) for r in rows) == [("2018-2019", 30)] + [("2019-2020", w) for w in range(5, 15)]
+
+
+def test_forecast_resumes_on_equal_input_and_follows_changed_input(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    folder = _folder_with(tmp_path, source, "match_results", "team_aliases", "team_labels")
+    fixtures = spark.read.parquet(os.path.join(source, "fixtures.parquet"))
+    fixtures.write.parquet(f"{folder}/fixtures.parquet")
+    model.train_outcome_model(spark, folder, num_trees=3)
+    last = fixtures.agg(F.max("match_week")).first()[0]
+    first = sorted(model.forecast_remaining_season(spark, folder, start_week=last).collect())
+    assert sorted(model.forecast_remaining_season(spark, folder, start_week=last).collect()) == first
+    extra = fixtures.filter(F.col("match_week") == last).limit(1).withColumns(
+        {"fixture_id": F.lit(10**9).cast("long"), "home_team": F.col("away_team"), "away_team": F.col("home_team")})
+    extra.write.mode("append").parquet(f"{folder}/fixtures.parquet")
+    assert model.forecast_remaining_season(spark, folder, start_week=last).count() == len(first) + 1
 
 
 def test_an_unfinished_version_leaves_no_gap(spark, tmp_path):

@@ -61,10 +61,9 @@ def test_weekly_positions(fixtures):
     assert got == {1: (1, 2), 2: (3, 4), 3: (4, 2), 4: (3, 1), 5: (2, 1), 6: (3, 4)}
 
 
-@pytest.mark.parametrize("limit", [64, 0])
-def test_match_positions(history, limit):
+def test_match_positions(history):
     got = {r.match_id: (r.home_position, r.away_position)
-           for r in feat.match_position(history, roster_limit=limit).collect()}
+           for r in feat.match_position(history).collect()}
     assert got == {1: (1, 2), 2: (2, 3), 3: (4, 2), 5: (2, 1), 6: (3, 4)}
 
 
