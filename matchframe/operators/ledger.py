@@ -146,3 +146,52 @@ def with_accuracy(blended: DataFrame, ledger: DataFrame) -> DataFrame:
         "prediction_status": F.when(hit, F.col("_s")).otherwise(F.lit("pending")),
         "prediction_correct": F.when(hit, F.col("_c")),
     }).drop("_p", "_s", "_c", "_hit")
+
+
+def refresh_pending(ledger: DataFrame, forecasts: DataFrame, played: DataFrame) -> DataFrame:
+    """Give pending rows the prediction of their competition's latest run; adds ``changed``.
+
+    Only the lowest ``ledger_row`` per key is eligible, and only while its match
+    is not in ``played``. Refreshing again changes nothing.
+    """
+    runs = latest_runs(forecasts).select("competition", "run_id")
+    renewed = forecasts.join(runs, ["competition", "run_id"], "left_semi").groupBy(*KEY).agg(
+        F.min_by(F.struct("predicted_result"), "forecast_id").alias("_new"))
+    eligible = ledger.groupBy(*KEY).agg(F.min("ledger_row").alias("_first"))
+    joined = ledger.join(eligible, KEY, "left").join(renewed, KEY, "left").join(
+        played.select(*KEY, F.lit(True).alias("_played")), KEY, "left")
+    takes = (
+        (F.col("ledger_row") == F.col("_first")) & (F.col("prediction_status") == "pending")
+        & F.col("_new").isNotNull() & F.col("_played").isNull()
+    )
+    prediction = F.when(takes, F.col("_new.predicted_result")).otherwise(F.col("predicted_result"))
+    return joined.withColumns({
+        "predicted_result": prediction,
+        "changed": ~prediction.eqNullSafe(F.col("predicted_result")),
+    }).select(*ledger.columns, "changed")
+
+
+def calibration(ledger: DataFrame, placed: DataFrame) -> DataFrame:
+    """Settled predictions per competition and position gap.
+
+    ``placed`` has both teams' positions by fixture key. The favourite is the side
+    that stands higher; ``overconfidence`` is how much more often it was picked
+    than it won. Rows without positions go to the bucket ``unknown``.
+    """
+    counted = ledger.groupBy(*KEY).agg(
+        F.min_by(F.struct("predicted_result", "actual_result", "prediction_status"), "ledger_row").alias("r")
+    ).select(*KEY, "r.*").filter(F.col("prediction_status").isin("correct", "incorrect"))
+    gap = F.abs(F.col("home_position") - F.col("away_position"))
+    bucket = F.when(gap <= 1, "0-1").when(gap <= 5, "2-5").when(gap <= 10, "6-10").when(gap > 10, "11+").otherwise("unknown")
+    favourite = F.when(F.col("home_position") < F.col("away_position"), "H").otherwise("A")
+    known = F.col("gap_bucket") != "unknown"
+    return counted.join(placed, KEY, "left").groupBy("competition", bucket.alias("gap_bucket")).agg(
+        F.count("*").alias("settled"),
+        F.count_if(F.col("prediction_status") == "correct").alias("correct"),
+        F.count_if(F.col("predicted_result") == favourite).alias("_picked"),
+        F.count_if(F.col("actual_result") == favourite).alias("_won"),
+    ).select(
+        "competition", "gap_bucket", "settled", "correct", (F.col("correct") / F.col("settled")).alias("accuracy"),
+        F.when(known, F.col("_picked")).alias("favourite_picked"), F.when(known, F.col("_won")).alias("favourite_won"),
+        F.when(known, (F.col("_picked") - F.col("_won")) / F.col("settled")).alias("overconfidence"),
+    )
