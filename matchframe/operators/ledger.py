@@ -148,15 +148,20 @@ def with_accuracy(blended: DataFrame, ledger: DataFrame) -> DataFrame:
     }).drop("_p", "_s", "_c", "_hit")
 
 
-def refresh_pending(ledger: DataFrame, forecasts: DataFrame, played: DataFrame) -> DataFrame:
-    """Give pending rows the prediction of their competition's latest run; adds ``changed``.
+def latest_predictions(forecasts: DataFrame) -> DataFrame:
+    """The latest run's prediction for each fixture key (the lowest ``forecast_id``)."""
+    runs = latest_runs(forecasts).select("competition", "run_id")
+    rows = forecasts.join(runs, ["competition", "run_id"], "left_semi").groupBy(*KEY)
+    return rows.agg(F.min_by(F.struct("predicted_result"), "forecast_id").alias("r")).select(*KEY, "r.predicted_result")
+
+
+def refresh_pending(ledger: DataFrame, predictions: DataFrame, played: DataFrame) -> DataFrame:
+    """Give pending rows the prediction that ``predictions`` has for their key; adds ``changed``.
 
     Only the lowest ``ledger_row`` per key is eligible, and only while its match
     is not in ``played``. Refreshing again changes nothing.
     """
-    runs = latest_runs(forecasts).select("competition", "run_id")
-    renewed = forecasts.join(runs, ["competition", "run_id"], "left_semi").groupBy(*KEY).agg(
-        F.min_by(F.struct("predicted_result"), "forecast_id").alias("_new"))
+    renewed = predictions.select(*KEY, F.struct("predicted_result").alias("_new"))
     eligible = ledger.groupBy(*KEY).agg(F.min("ledger_row").alias("_first"))
     joined = ledger.join(eligible, KEY, "left").join(renewed, KEY, "left").join(
         played.select(*KEY, F.lit(True).alias("_played")), KEY, "left")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.operators import pages
-from matchframe.plans import history, live, model
+from matchframe.plans import history, live, model, season
 from matchframe.plans import pages as page_jobs
 from matchframe.sources.storage import latest_version, list_children, write_new_version
 from matchframe.streaming import feed_streams
@@ -130,3 +130,32 @@ def test_an_unfinished_version_leaves_no_gap(spark, tmp_path):
     os.makedirs(f"{base}/version-000001-stopped")
     write_new_version(spark.range(1), base)
     assert sum(n.startswith("version-000001-") for n in list_children(spark, base)) == 2
+
+
+def test_weekly_update_follows_new_results(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    folder = _folder_with(tmp_path, source, "match_results", "team_aliases", "team_labels", "prediction_ledger")
+    live_rows = spark.read.parquet(os.path.join(source, "fixtures.parquet"))
+    last = live_rows.agg(F.max("match_week")).first()[0]
+    # No results of the last two weeks.
+    known = F.col("match_week") < last - 1
+    live_rows.withColumns({c: F.when(known, F.col(c)) for c in ("home_goals", "away_goals", "result")}).write.parquet(
+        f"{folder}/fixtures.parquet")
+    feed = f"{folder}/result_feed.parquet"
+    spark.createDataFrame([], feed_streams.SCHEMAS["result_feed"]).write.parquet(feed)
+    model.train_outcome_model(spark, folder, num_trees=3)
+    before = {r.fixture_id: r for r in season.run_weekly_update(spark, folder).collect()}
+    ahead = [r for r in before.values() if r.match_week >= last - 1]
+    assert ahead and all(r.result in "HDA" for r in ahead)
+    assert all(r.result == r.predicted_result for r in ahead if r.prediction_status == "pending")
+
+    row = live.load_live(spark, folder).filter(F.col("match_week") == last - 1).orderBy("fixture_id").first()
+    # A made-up report of one match of the next week.
+    report = (1, row.competition, row.season, last - 1, row.home_team, row.away_team, "0", "9", datetime.datetime(2025, 12, 30), "desk")
+    spark.createDataFrame([report], feed_streams.SCHEMAS["result_feed"]).write.mode("append").parquet(feed)
+    after = {r.fixture_id: r for r in season.run_weekly_update(spark, folder).collect()}
+    assert after.keys() == before.keys()
+    new = after[row.fixture_id]
+    assert (new.home_goals, new.away_goals, new.result) == (0, 9, "A")
+    table = spark.read.parquet(latest_version(spark, season.dataset_dir(spark, folder, "weekly_projected_table")))
+    assert table.agg(F.sum("wins") == F.sum("losses")).first()[0]
