@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from matchframe.llm import components, language, mixing, near_duplicates, packing, privacy, quality, repeats, sharding, token_counts, vectors
 from matchframe.llm.vocabulary import WORD_START, pieces, tokenizer_file
 
@@ -148,6 +149,21 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_pieces(packing.token_pieces(nothing, open(path, encoding="utf-8").read(), capacity), capacity).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(spark, docs, nothing):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    pieces_of, filled = {}, {}
+    for r in corpus_pipeline.pack_sequences(spark, docs.where("doc_id != 5"), "").collect():
+        assert len(r.token_ids) == r.length and filled.setdefault((r.sequence_id, r.offset), r.length) == r.length
+        pieces_of.setdefault(r.doc_id, {})[r.piece] = r.token_ids
+    for doc_id, text, *_ in ROWS:
+        if doc_id not in (None, 5):
+            ids = [i for _, part in sorted(pieces_of[doc_id].items()) for i in part]
+            assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    assert corpus_pipeline.pack_sequences(spark, nothing, "").count() == 0
+
+
 def test_sum_of_squares_wastes_little():
     lengths = np.random.default_rng(1).integers(1, 2049, 20_000)
     sequence, _ = packing.sum_of_squares(lengths, 2048)
