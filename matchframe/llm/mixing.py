@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.running import with_running_totals
+from matchframe.llm.token_counts import token_counter
+from matchframe.llm.vocabulary import pieces, tokenizer_file
 from matchframe.sources.storage import materialize
 
 #: Most often that any source may be repeated; beyond four passes repeated text teaches little.
@@ -90,25 +93,25 @@ def mix_sources(
     }).select(*kept.columns, *names)
 
 
-def mix_documents(docs: DataFrame, most_repeats: float = MOST_REPEATS) -> DataFrame:
+def mix_documents(docs: DataFrame, most_repeats: float = MOST_REPEATS, count_tokens: Callable[[Column], Column] | None = None) -> DataFrame:
     """``docs`` with every document as often as the mixture uses it; the columns stay as they are.
 
-    Only row numbers, sources and token counts go through the mixing; the texts
-    join their row numbers at the end.
+    ``count_tokens`` gives the number of tokens of a text; without it, the public
+    32k piece vocabulary counts. Only row numbers, sources and token counts go
+    through the mixing; the texts join their row numbers at the end.
     """
-    stored = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    light = stored.select("_row", "doc_id", "source", approximate_tokens(F.col("text")).alias("_tokens_of"))
-    uses = mix_sources(light, "_tokens_of", ["doc_id", "_row"], most_repeats).select("_row")
+    count_tokens = count_tokens or token_counter(pieces(tokenizer_file("piece_bpe_32k.model")))
+    stored = materialize(docs.withColumns({"_row": F.monotonically_increasing_id(), "_tokens_of": count_tokens(F.col("text"))}))
+    uses = mix_sources(stored.select("_row", "doc_id", "source", "_tokens_of"), "_tokens_of", ["doc_id", "_row"], most_repeats).select("_row")
     return stored.join(uses, "_row").select(*docs.columns)
 
 
-def approximate_tokens(text: Column) -> Column:
-    """Four UTF-8 bytes count as a token."""
-    return F.ceil(F.octet_length(text) / 4)
+def document_mixture(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Where every document stands in a mixture that repeats no source more than four times.
 
-
-def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document stands in a mixture that repeats no source more than four times."""
+    Tokens are counted under the public 32k piece vocabulary.
+    """
+    count = token_counter(pieces(vocabulary_file or tokenizer_file("piece_bpe_32k.model")))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    light = docs.select("doc_id", "source", F.xxhash64("text").alias("print"), approximate_tokens(F.col("text")).alias("tokens"))
+    light = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("print"), count(F.col("text")).alias("tokens")))
     return mix_sources(light, "tokens", ["doc_id", "print"]).drop("print")

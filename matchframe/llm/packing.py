@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.vocabulary import tokenizer_file
@@ -84,6 +84,22 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_token
     return docs.select("doc_id", "text").mapInPandas(cut, schema)
 
 
+def token_counter(tokenizer_json: str) -> Callable[[Column], Column]:
+    """How many tokens ``token_pieces`` makes of a text, the end included, as a function of a text column."""
+
+    def counted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = _tokens(tokenizer_json)
+        for batch in texts:
+            counts = []
+            for at in range(0, len(batch), 500):
+                chunks = [text.replace("\n", " ").split(" ") if text else [] for text in batch.iloc[at : at + 500]]
+                tokens.learn({c for cs in chunks for c in cs})
+                counts += [sum([len(tokens[c]) for c in cs]) // 4 + 1 for cs in chunks]
+            yield pd.Series(counts, dtype="int64")
+
+    return F.pandas_udf(counted, "long")
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset for each piece, longest pieces first.
 

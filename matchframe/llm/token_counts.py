@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.llm.vocabulary import WORD_START, pieces, tokenizer_file
 
@@ -112,6 +113,17 @@ def count_tokens(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(counted, "doc_id long, n_words long, n_tokens long")
 
 
+def token_counter(vocabulary: list[str]) -> Callable[[Column], Column]:
+    """The token count of ``count_tokens`` as a function of a text column."""
+
+    def counted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counts = _Counts(LongestMatch(vocabulary))
+        for batch in texts:
+            yield pd.Series([sum(map(counts.__getitem__, text.split())) if text else 0 for text in batch], dtype="int64")
+
+    return F.pandas_udf(counted, "long")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Token count of every document under the public 32k piece vocabulary."""
     vocabulary = pieces(vocabulary_file or tokenizer_file("piece_bpe_32k.model"))

@@ -296,6 +296,17 @@ def test_mixture_meets_its_weights(spark, docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_mixture_counts_real_tokens(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    vocabulary = pieces(tokenizer_file("piece_bpe_32k.model"))
+    counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs.where("doc_id IS NOT NULL"), vocabulary).collect()}
+    mixed = mixing.document_mixture(spark, str(tmp_path)).where("doc_id IS NOT NULL").collect()
+    assert {r.doc_id: r.tokens for r in mixed} == counts
+    tokenizer = open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read()
+    packed = packing.token_pieces(docs, tokenizer, 10**9).select("doc_id", "length")
+    same(docs.select("doc_id", packing.token_counter(tokenizer)("text")).collect(), packed.collect())
+
+
 def test_exponent_meets_an_entropy(spark):
     shares = np.array([0.7, 0.2, 0.1])
     exponent = mixing.find_exponent(spark.createDataFrame([(float(s),) for s in shares], "share double"), entropy=1.0)
