@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,9 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word beside a protected value, without the punctuation around it.
+#: A word, without the punctuation around it.
 TERM = r"(?<=\s)\p{L}{3,}+(?=[,.;:!?]*\s)"
-#: Characters on either side of a protected value that count as its surroundings.
-REACH = 64
-#: Different surroundings in which a word must stand beside the same value before it counts as evidence.
+#: Different texts that must hold both a word and a value before the word counts as evidence.
 LEAST_SUPPORT = 3
 #: Share of a value's information that a word may give away: above the first it is generalised, above the second removed.
 GENERALISE_ABOVE, REMOVE_ABOVE = 0.75, 0.9
@@ -61,73 +61,102 @@ def identifier_spans(text: Column) -> Column:
     return F.concat(*(F.filter(pattern_spans(text, kind, pattern), checks[kind]) for kind, pattern in PATTERNS.items()))
 
 
-def _surrounding_terms(found: DataFrame) -> DataFrame:
-    """A row for each word that stands close to a protected value."""
-    value = found.select("_print", "_bytes", "text", F.explode("_base").alias("s"))
-    first = F.greatest(F.col("s.start") - REACH, F.lit(0))
-    sides = value.select(
-        "_print", "_bytes", F.col("s.value").alias("value"), F.explode(F.array(
-            F.struct(first.alias("at"), F.substring("text", first + 1, F.col("s.start") - first).alias("words")),
-            F.struct(F.col("s.end").alias("at"), F.substring("text", F.col("s.end") + 1, F.lit(REACH)).alias("words")),
-        )).alias("side"),
-    )
-    terms = sides.select("_print", "_bytes", "value", "side", F.explode(pattern_spans(F.col("side.words"), "term", TERM)).alias("t"))
-    return terms.select(
-        "_print", "_bytes", "value", F.xxhash64("side.words").alias("context"), F.lower("t.value").alias("term"),
-        (F.col("side.at") + F.col("t.start")).alias("start"), (F.col("side.at") + F.col("t.end")).alias("end"),
-    )
-
-
-def disclosing_terms(docs: DataFrame, surroundings: DataFrame) -> DataFrame:
-    """Words that give away a protected value: ``value``, ``term`` and the span ``kind`` that says what to do.
-
-    A word's disclosure is its pointwise mutual information with the value,
-    divided by the value's own information: 1 means that the word occurs
-    nowhere else. How common a word is comes from all documents; equal
-    surroundings count once, so copies prove nothing.
+def _term_spans(text: Column, told: Column) -> Column:
+    """Every place in ``text`` of the words in the map ``told`` (lower-case word to span kind)."""
+    steps = F.arrays_zip(F.split(text, TERM).alias("gap"), F.regexp_extract_all(text, F.lit(TERM), F.lit(0)).alias("value"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+
+    def step(done: Column, x: Column) -> Column:
+        begin = done["at"] + F.length(x["gap"])
+        end = begin + F.coalesce(F.length(x["value"]), F.lit(0))
+        kind = F.element_at(told, F.lower(x["value"]))
+        span = F.struct(kind.alias("kind"), begin.alias("start"), end.alias("end"), F.lower(x["value"]).alias("value"))
+        found = F.when(kind.isNotNull(), F.concat(done["found"], F.array(span)).cast(_SPANS)).otherwise(done["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
+
+    return F.when(told.isNotNull(), F.aggregate(steps, start, step, lambda done: done["found"])).otherwise(F.array().cast(_SPANS))
+
+
+def rated_pairs(texts: DataFrame) -> DataFrame:
+    """How much each word gives away of each protected value it shares a text with: ``value``, ``term``, ``disclosure``.
+
+    ``texts`` has a row for each different text: ``_text``, its ``_values`` and
+    its ``_terms``, both distinct. A word's share of a value is their pointwise
+    mutual information divided by the value's own information: 1 means that the
+    word occurs nowhere else. Pairs that are in fewer than ``LEAST_SUPPORT`` texts or
+    cannot exceed ``GENERALISE_ABOVE`` are left out.
     """
-    pairs = surroundings.groupBy("value", "term").agg(F.countDistinct("context").alias("both")).where(F.col("both") >= LEAST_SUPPORT)
-    values = surroundings.groupBy("value").agg(F.countDistinct("context").alias("of_value"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    of_term = words.groupBy("term").agg(F.count("*").alias("of_term"))
-    size = docs.agg(F.count("*").alias("n"))
-    rated = pairs.join(values, "value").join(of_term, "term").crossJoin(F.broadcast(size))
-    share = F.log(F.col("both") * F.col("n") / (F.col("of_value") * F.greatest("of_term", "both"))) / F.log(F.col("n") / F.col("of_value"))
-    kind = F.when(share > REMOVE_ABOVE, "term").when(share > GENERALISE_ABOVE, "context")
-    return rated.where(F.col("n") > F.col("of_value")).select("value", "term", kind.alias("kind")).where("kind IS NOT NULL")
+    size = F.broadcast(texts.agg(F.count("*").alias("n"), F.avg((F.size("_values") > 0).cast("double")).alias("any")))
+    words = texts.select((F.size("_values") > 0).cast("long").alias("has"), F.explode("_terms").alias("term"))
+    of_term = words.groupBy("term").agg(F.count("*").alias("of_term"), F.sum("has").alias("told")).where("told > 0")
+    holding = texts.where(F.size("_values") > 0)
+    values = holding.select("_text", F.explode("_values").alias("value"))
+    of_value = values.groupBy("value").agg(F.count("*").alias("of_value")).crossJoin(size).where("of_value < n")
+    least = GENERALISE_ABOVE
+    most = F.pow("n", F.lit(1 - least)) * F.pow("of_value", F.lit(least)) + 1
+    held = values.join(of_value.withColumn("most", most), "value")
+    beside = holding.select("_text", F.explode("_terms").alias("term")).join(of_term, "term")
+    pairs = beside.join(held, (beside["_text"] == held["_text"]) & (F.col("of_term") <= F.col("most")))
+    both = pairs.groupBy("value", "term", "of_value", "of_term", "told", "n", "any").agg(F.count("*").alias("both"))
+    share = F.log(F.col("both") * F.col("n") / (F.col("of_value") * F.col("of_term"))) / F.log(F.col("n") / F.col("of_value"))
+    return both.where(F.col("both") >= LEAST_SUPPORT).select("value", "term", share.alias("disclosure"))
+
+
+def disclosing_terms(texts: DataFrame) -> DataFrame:
+    """Words that give away a protected value: ``term`` and the span ``kind`` that says what to do with it anywhere."""
+    worst = rated_pairs(texts).groupBy("term").agg(F.max("disclosure").alias("most"))
+    kind = F.when(F.col("most") > REMOVE_ABOVE, "term").when(F.col("most") > GENERALISE_ABOVE, "context")
+    return worst.select("term", kind.alias("kind")).where("kind IS NOT NULL")
+
+
+def different_texts(base: DataFrame) -> DataFrame:
+    """A row for each different text, with its protected values and its words outside them."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("_masked"), F.lit(TERM), F.lit(0)))
+    values = F.array_distinct(F.transform("_base", lambda s: s["value"]))
+    rows = materialize(base.where("text IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("_text"), "_print", "_bytes", values.alias("_values"), words.alias("_terms")
+    ))
+    copied = materialize(rows.groupBy("_print", "_bytes").agg(F.min("_text").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
+    return rows.join(copied, ["_print", "_bytes"], "left").where("_first IS NULL OR _first = _text").drop("_first")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``_base`` (identifier spans) and ``_spans`` (those and the disclosing words) to ``docs``.
 
-    A missing text has no spans. Equal texts get equal spans.
+    A disclosing word is marked wherever it occurs, also in texts without the
+    value. A missing text has no spans. Equal texts get equal spans.
     """
     keyed = docs.withColumns({"_print": F.xxhash64("text"), "_bytes": F.octet_length("text")})
     base = keyed.select("*", F.inline(F.array(F.struct(identifier_spans(F.coalesce("text", F.lit(""))).alias("_base")))))
-    near = materialize(_surrounding_terms(base.select("_print", "_bytes", "text", "_base").where(F.size("_base") > 0)))
-    told = near.join(disclosing_terms(docs, near), ["value", "term"])
-    span = F.struct("kind", F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), F.col("term").alias("value"))
-    more = materialize(told.groupBy("_print", "_bytes").agg(F.array_sort(F.collect_set(span)).alias("_more")))
-    spans = F.concat("_base", F.coalesce("_more", F.array().cast(_SPANS)))
-    return base.join(more, ["_print", "_bytes"], "left").select(*docs.columns, "_base", spans.alias("_spans"))
+    masked = _replaced(F.col("text"), F.col("_base"), lambda s, at: F.repeat(F.lit("0"), s["end"] - F.greatest(s["start"], at)))
+    texts = different_texts(base.withColumn("_masked", masked))
+    terms = materialize(disclosing_terms(texts))
+    marked = texts.select("_print", "_bytes", F.explode("_terms").alias("term")).join(terms, "term")
+    told = materialize(marked.groupBy("_print", "_bytes").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("_told")))
+    spans = F.concat("_base", _term_spans(masked, F.col("_told")))
+    return base.join(told, ["_print", "_bytes"], "left").select(*docs.columns, "_base", spans.alias("_spans"))
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced: identifiers by their kind, words by ``<word>`` or nothing."""
-    tag = {"email": "<email>", "ip": "<ip>", "card": "<card>", "phone": "<phone>", "context": "<word>", "term": ""}
+def _replaced(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``label(span, end of the span before)`` in place of every span."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, s: Column) -> Column:
-        label = F.coalesce(*(F.when(s["kind"] == kind, F.lit(t)) for kind, t in tag.items()))
         before = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         inside = s["end"] <= done["at"]
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(inside, done["out"]).otherwise(F.concat(done["out"], before, label)).alias("out"))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(inside, done["out"]).otherwise(F.concat(done["out"], before, label(s, done["at"]))).alias("out"))
 
     cleaned = F.aggregate(ordered, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, cleaned).otherwise(text)
 
 
+def redact(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced: identifiers by their kind, words by ``<word>`` or nothing."""
+    tag = {"email": "<email>", "ip": "<ip>", "card": "<card>", "phone": "<phone>", "context": "<word>", "term": ""}
+    return _replaced(text, spans, lambda s, at: F.coalesce(*(F.when(s["kind"] == kind, F.lit(t)) for kind, t in tag.items())))
+
+
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing words taken out of ``text``; other columns stay."""
     found = find_personal_data(docs)

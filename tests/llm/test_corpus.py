@@ -83,6 +83,19 @@ def test_word_that_only_stands_beside_one_address_is_removed(spark):
     assert all(texts[r[0]] == r[1] for r in rest)
 
 
+def cleaned(spark, texts):
+    rows = privacy.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_disclosing_word_goes_wherever_it_stands(spark):
+    # Made up: a nickname far from the address, and in a text without it.
+    told = [f"common zorblax {prose(40, i)} common me@x.org" for i in range(8)]
+    rest = [f"common {prose(20, 50 + i)}" for i in range(200)]
+    texts = cleaned(spark, [*told, "common words on zorblax today", *rest])
+    assert not any("zorblax" in t for t in texts) and texts[9:] == rest
+
+
 def test_shards_are_contiguous_and_even(docs, nothing):
     sized = docs.selectExpr("doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "piece AS shard_name")
     rows = sharding.balanced_shards(sized, "size", ["size", "doc_id"], 4).collect()
