@@ -18,8 +18,8 @@ PATTERNS = {
 }
 #: A word, without the punctuation around it.
 TERM = r"(?<=\s)\p{L}{3,}+(?=[,.;:!?]*\s)"
-#: Different texts that must hold both a word and a value before the word counts as evidence.
-LEAST_SUPPORT = 3
+#: Weight, in documents, of what a word discloses elsewhere when its disclosure of one value is estimated.
+PRIOR_WEIGHT = 0.5
 #: Share of a value's information that a word may give away: above the first it is generalised, above the second removed.
 GENERALISE_ABOVE, REMOVE_ABOVE = 0.75, 0.9
 
@@ -83,8 +83,10 @@ def rated_pairs(texts: DataFrame) -> DataFrame:
     ``texts`` has a row for each different text: ``_text``, its ``_values`` and
     its ``_terms``, both distinct. A word's share of a value is their pointwise
     mutual information divided by the value's own information: 1 means that the
-    word occurs nowhere else. Pairs that are in fewer than ``LEAST_SUPPORT`` texts or
-    cannot exceed ``GENERALISE_ABOVE`` are left out.
+    word occurs nowhere else. As few texts prove little, the share is averaged,
+    weighted by the texts that have both, with what the word's other texts say:
+    how much oftener than any text they hold some protected value. Pairs that
+    cannot exceed ``GENERALISE_ABOVE`` whatever that says are left out.
     """
     size = F.broadcast(texts.agg(F.count("*").alias("n"), F.avg((F.size("_values") > 0).cast("double")).alias("any")))
     words = texts.select((F.size("_values") > 0).cast("long").alias("has"), F.explode("_terms").alias("term"))
@@ -92,14 +94,16 @@ def rated_pairs(texts: DataFrame) -> DataFrame:
     holding = texts.where(F.size("_values") > 0)
     values = holding.select("_text", F.explode("_values").alias("value"))
     of_value = values.groupBy("value").agg(F.count("*").alias("of_value")).crossJoin(size).where("of_value < n")
-    least = GENERALISE_ABOVE
+    least = GENERALISE_ABOVE - PRIOR_WEIGHT * (1 - GENERALISE_ABOVE)
     most = F.pow("n", F.lit(1 - least)) * F.pow("of_value", F.lit(least)) + 1
     held = values.join(of_value.withColumn("most", most), "value")
     beside = holding.select("_text", F.explode("_terms").alias("term")).join(of_term, "term")
     pairs = beside.join(held, (beside["_text"] == held["_text"]) & (F.col("of_term") <= F.col("most")))
     both = pairs.groupBy("value", "term", "of_value", "of_term", "told", "n", "any").agg(F.count("*").alias("both"))
     share = F.log(F.col("both") * F.col("n") / (F.col("of_value") * F.col("of_term"))) / F.log(F.col("n") / F.col("of_value"))
-    return both.where(F.col("both") >= LEAST_SUPPORT).select("value", "term", share.alias("disclosure"))
+    elsewhere = (F.col("told") - F.col("both") + F.col("any")) / (F.col("of_term") - F.col("both") + 1)
+    prior = F.when(F.col("any") < 1, F.greatest(F.lit(0.0), 1 - F.log(elsewhere) / F.log("any"))).otherwise(0.0)
+    return both.select("value", "term", ((F.col("both") * share + PRIOR_WEIGHT * prior) / (F.col("both") + PRIOR_WEIGHT)).alias("disclosure"))
 
 
 def disclosing_terms(texts: DataFrame) -> DataFrame:

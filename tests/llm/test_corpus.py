@@ -96,6 +96,13 @@ def test_disclosing_word_goes_wherever_it_stands(spark):
     assert not any("zorblax" in t for t in texts) and texts[9:] == rest
 
 
+def test_two_texts_are_enough_evidence_but_one_is_not(spark):
+    # Made up: addresses that two texts share, and one that stands in a single text.
+    rest = [f"common {prose(20, 50 + i)}" for i in range(200)]
+    texts = cleaned(spark, ["common zorblax a@x.org", "text zorblax common a@x.org", "common quibbet b@x.org", *rest])
+    assert not any("zorblax" in t for t in texts) and "quibbet" in texts[2] and texts[3:] == rest
+
+
 def test_shards_are_contiguous_and_even(docs, nothing):
     sized = docs.selectExpr("doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "piece AS shard_name")
     rows = sharding.balanced_shards(sized, "size", ["size", "doc_id"], 4).collect()
