@@ -16,8 +16,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word, without the punctuation around it.
-TERM = r"(?<=\s)\p{L}{3,}+(?=[,.;:!?]*\s)"
+#: A word: letters (with their marks), joined by single hyphens or apostrophes.
+TERM = r"\p{L}[\p{L}\p{M}]*+(?:['\u2019-]\p{L}[\p{L}\p{M}]*+)*+"
 #: Weight, in documents, of what a word discloses elsewhere when its disclosure of one value is estimated.
 PRIOR_WEIGHT = 0.5
 #: Share of a value's information that a word may give away: above the first it is generalised, above the second removed.

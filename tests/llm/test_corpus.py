@@ -103,6 +103,15 @@ def test_two_texts_are_enough_evidence_but_one_is_not(spark):
     assert not any("zorblax" in t for t in texts) and "quibbet" in texts[2] and texts[3:] == rest
 
 
+def test_disclosing_words_are_found_by_letter_boundaries(spark):
+    # Made up: names at the ends of a text, in brackets, with a hyphen or an apostrophe, and short ones.
+    names = ["Zorblax", "李明", "Qu", "Anne-Zoe", "O'Zorb"]
+    told = [f"{names[0]} common ({names[1]}) \"{names[2]}\" me@x.org {'common ' * i}{names[3]}, {names[4]}" for i in range(8)]
+    rest = [f"common {prose(20, 50 + i)}" for i in range(200)]
+    texts = cleaned(spark, told + rest)
+    assert not any(n in t for n in names for t in texts) and all("common" in t for t in texts) and texts[8:] == rest
+
+
 def test_shards_are_contiguous_and_even(docs, nothing):
     sized = docs.selectExpr("doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "piece AS shard_name")
     rows = sharding.balanced_shards(sized, "size", ["size", "doc_id"], 4).collect()
