@@ -240,6 +240,12 @@ def test_language_of_held_out_documents(spark, nothing):
     assert language.fit_on_documents(nothing, vocabulary)[0] == []
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    # Made up: no document has a language.
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "日本", None), (3, "12 -- !", None), (4, None, None)], "doc_id long, text string, lang string")
+    same(corpus_pipeline.identify_language(spark, docs, "").collect(), [(1, "plain words", None), (2, "日本", None)])
+
+
 def test_word_probability_sums_all_segmentations():
     vocabulary = ["a", "b", "ab", "ba", "aba"]
     odds = np.array([[0.1], [0.2], [0.3], [0.15], [0.05], [1e-7]])
