@@ -246,6 +246,16 @@ def test_texts_stay_when_no_language_can_be_learned(spark):
     same(corpus_pipeline.identify_language(spark, docs, "").collect(), [(1, "plain words", None), (2, "日本", None)])
 
 
+def test_wrong_language_label_is_replaced(spark):
+    # Made up: two languages of different letters, one text with the wrong label and one in a language seen once.
+    rows = [(i, ("tha ing on " if i % 2 else "eau que oi ") * 20, "en" if i % 2 else "fr") for i in range(60)]
+    odd = [(1000, "eau que oi " * 30, "en"), (1001, "eau que " * 20, None), (2, "tha ing " * 20, "xx")]
+    docs = spark.createDataFrame([r for r in rows if r[0] != 2] + odd, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found[1000] == found[1001] == "fr"
+    assert all(found[i] == lang for i, _, lang in rows if i != 2)
+
+
 def test_word_probability_sums_all_segmentations():
     vocabulary = ["a", "b", "ab", "ba", "aba"]
     odds = np.array([[0.1], [0.2], [0.3], [0.15], [0.05], [1e-7]])
