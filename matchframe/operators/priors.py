@@ -21,17 +21,22 @@ def goal_curve(history: DataFrame, n_seasons: int = 4, weeks: int | None = None)
 
     Seasons count once the team has a match at or before ``w``; ``weeks``
     defaults to each competition's highest week in the whole history.
-    Team-season-week sums are pre-aggregated, spread over a week grid per
-    team-season (a team-season has at most ``weeks`` rows), accumulated with
-    a running window, and averaged over seasons. Means and their difference
-    are rounded half-even to 2 places after subtracting.
     """
     if weeks is None:
         horizon = history.groupBy("competition").agg(F.max("match_week").alias("weeks"))
     else:
         horizon = history.select("competition").distinct().withColumn("weeks", F.lit(weeks))
-    kept = last_n_seasons(history, n_seasons)
-    per_week = team_matches(kept).groupBy("competition", "season", "team", "match_week").agg(
+    return mean_goals(goals_through_week(last_n_seasons(history, n_seasons), horizon), ["competition", "team", "match_week"])
+
+
+def goals_through_week(history: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Goals and matches (``cgf``, ``cga``, ``cn``) of every team and season through each week up to the competition's ``weeks``.
+
+    Team-season-week sums are pre-aggregated, spread over a week grid per
+    team-season (a team-season has at most ``weeks`` rows) and accumulated with
+    a running window.
+    """
+    per_week = team_matches(history).groupBy("competition", "season", "team", "match_week").agg(
         F.sum("goals_for").alias("gf"), F.sum("goals_against").alias("ga"), F.count("*").alias("n"))
     team_seasons = per_week.select("competition", "season", "team").distinct().join(horizon, "competition")
     grid = team_seasons.select(
@@ -41,21 +46,28 @@ def goal_curve(history: DataFrame, n_seasons: int = 4, weeks: int | None = None)
     ).filter(F.col("match_week") <= F.col("weeks"))
     upto = Window.partitionBy("competition", "season", "team").orderBy("match_week").rowsBetween(
         Window.unboundedPreceding, 0)
-    filled = grid.join(per_week, ["competition", "season", "team", "match_week"], "left").select(
+    return grid.join(per_week, ["competition", "season", "team", "match_week"], "left").select(
         "competition", "season", "team", "match_week",
         F.sum(F.coalesce("gf", F.lit(0))).over(upto).alias("cgf"),
         F.sum(F.coalesce("ga", F.lit(0))).over(upto).alias("cga"),
         F.sum(F.coalesce("n", F.lit(0))).over(upto).alias("cn"),
     )
-    agg = filled.groupBy("competition", "team", "match_week").agg(
+
+
+def mean_goals(through_week: DataFrame, keys: list[str]) -> DataFrame:
+    """Means of ``goals_through_week`` rows over the seasons in which the team had played by then.
+
+    Means and their difference are rounded half-even to 2 places after subtracting.
+    """
+    agg = through_week.groupBy(*keys).agg(
         F.avg(F.when(F.col("cn") > 0, F.col("cgf"))).alias("gf"),
         F.avg(F.when(F.col("cn") > 0, F.col("cga"))).alias("ga"),
         F.count_if(F.col("cn") > 0).cast("int").alias("sample_size"),
     )
     gf = F.coalesce(F.col("gf"), F.lit(0.0))
     ga = F.coalesce(F.col("ga"), F.lit(0.0))
-    return agg.select(
-        "competition", "team", F.col("match_week").cast("int").alias("match_week"),
+    return agg.withColumn("match_week", F.col("match_week").cast("int")).select(
+        *keys,
         F.bround(gf, 2).alias("goals_for"),
         F.bround(ga, 2).alias("goals_against"),
         F.bround(gf - ga, 2).alias("goal_diff"),

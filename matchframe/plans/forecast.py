@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators import forecast as fc
+from matchframe.operators.evaluation import accuracy_by
+from matchframe.operators.forecast import replay_seasons
 from matchframe.operators.priors import goal_curve, pair_prior
 from matchframe.operators.standings import team_matches
 from matchframe.plans.history import load_history
 from matchframe.plans.live import LIVE_FIXTURES_SQL, load_live
 from matchframe.plans.priors import GOAL_CURVE_SQL, PAIR_PRIOR_SQL
-from matchframe.sources.storage import materialize
+from matchframe.sources.storage import dataset_dir, materialize, write_new_version
 
 FORECAST_FEATURE_OUTPUT = ["fixture_id", *fc.FORECAST_FEATURES]
 
@@ -49,6 +51,20 @@ def recursive_forecast_rule(spark: SparkSession, data_dir: str, start_week: int
     return reduce(DataFrame.unionByName, [w.select(*cols) for w in weeks])
 
 
+def forecast_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per week of the position rule's forecasts of past seasons, each made from mid-season on.
+
+    Writes every prediction beside its result (``rule_backtest_rows``) and the
+    accuracy per competition (``rule_backtest_summary``), to set beside the
+    forest's backtest.
+    """
+    predicted = replay_seasons(materialize(load_history(spark, data_dir)), materialize)
+    out = write_new_version(predicted, dataset_dir(spark, data_dir, "rule_backtest_rows"))
+    scored = spark.read.parquet(out).withColumn("actual", F.col("actual_result"))
+    write_new_version(accuracy_by(scored, ["competition"]), dataset_dir(spark, data_dir, "rule_backtest_summary"))
+    return accuracy_by(scored, ["competition", "season", "match_week"])
+
+
 def standings_as_of(spark: SparkSession, data_dir: str, week: int = 15, top: int = 20) -> DataFrame:
     """Live table after ``week``, ties broken by that week's goal curve; top ``top`` per competition."""
     f = load_live(spark, data_dir)
