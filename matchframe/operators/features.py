@@ -9,15 +9,12 @@ season and team; pair features from a window per unordered team pair.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from operator import itemgetter
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.functions import outcome_for, points_for_outcome
-from matchframe.operators.standings import team_matches, team_roster
+from matchframe.operators.standings import team_matches
 
 FORM_N = 5
 
@@ -35,7 +32,6 @@ FEATURE_COLUMNS = [
 
 _SEASON_TEAM = ["competition", "season", "team"]
 _ORDER = ["date", "match_id"]
-_POSITIONS = pa.schema([("match_id", pa.int64()), ("home_position", pa.int32()), ("away_position", pa.int32())])
 
 
 def _team_window(lo, hi) -> Window:
@@ -105,50 +101,42 @@ def running_totals(history: DataFrame) -> DataFrame:
 def match_position(history: DataFrame) -> DataFrame:
     """Each side's league position just before the match, among all the season's teams.
 
-    Spark sums every team's points and goals up to the start of each month of
-    play, then replays the months side by side: a month's task holds the
-    season's table and one month of its matches, never a whole season.
+    A team's standing changes with each of its matches. All standings of a
+    season are ranked once; a position is one more than the number of teams
+    whose standing at that time ranks ahead. To count them, ranks are cut into
+    digits: at every digit, the standings ahead are those in the same block with
+    a smaller digit, and running counts of begun minus ended standings give their
+    number. A match costs a few rows for each digit, whatever the size of the
+    league, and a season's blocks are counted side by side.
     """
-    month = ["competition", "season", "month"]
-    h = history.withColumn("month", F.trunc("date", "month"))
-    gained = team_matches(h).groupBy(*_SEASON_TEAM, "month").agg(
-        F.sum("points").alias("points"),
-        F.sum(F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
-        F.sum("goals_for").alias("goals_for"),
-    )
-    earlier = Window.partitionBy(*_SEASON_TEAM).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    tables = (
-        team_roster(h).join(h.select(*month).distinct(), ["competition", "season"])
-        .join(gained, [*_SEASON_TEAM, "month"], "left")
-        .select(*month, "team", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c)
-                                  for c in ("points", "goal_diff", "goals_for")])
-    )
-    matches = h.select(
-        *month, *_ORDER, "home_team", "away_team", "home_goals", "away_goals",
-        points_for_outcome(outcome_for("result", True)).alias("home_points"),
-        points_for_outcome(outcome_for("result", False)).alias("away_points"),
-    )
-    # Both sides come from one table: new column identities keep the grouping keys apart.
-    matches = matches.toDF(*matches.columns)
-    return tables.groupBy(*month).cogroup(matches.groupBy(*month)).applyInArrow(
-        _replay_month, "match_id long, home_position int, away_position int")
-
-
-def _replay_month(table: pa.Table, matches: pa.Table) -> pa.Table:
-    """Positions before each match of one month, keeping the table sorted from match to match."""
-    standing = {r["team"]: (-r["points"], -r["goal_diff"], -r["goals_for"], r["team"]) for r in table.to_pylist()}
-    ranked = sorted(standing.values())
-    positions = []
-    for m in sorted(matches.to_pylist(), key=itemgetter(*_ORDER)):
-        home, away = (bisect_left(ranked, standing[m[side]]) + 1 for side in ("home_team", "away_team"))
-        positions.append({"match_id": m["match_id"], "home_position": home, "away_position": away})
-        for side, other in (("home", "away"), ("away", "home")):
-            team, scored = m[f"{side}_team"], m[f"{side}_goals"]
-            p, gd, gf, _ = standing[team]
-            del ranked[bisect_left(ranked, standing[team])]
-            standing[team] = (p - m[f"{side}_points"], gd - scored + m[f"{other}_goals"], gf - scored, team)
-            insort(ranked, standing[team])
-    return pa.Table.from_pylist(positions, _POSITIONS)
+    season = Window.partitionBy("competition", "season")
+    matches = history.withColumn("turn", F.row_number().over(season.orderBy(*_ORDER)))
+    before = _team_window(Window.unboundedPreceding, -1)
+    gained = {"points": F.col("points"), "goal_diff": F.col("goals_for") - F.col("goals_against"), "goals": F.col("goals_for")}
+    sides = team_matches(matches).select(
+        "match_id", "venue", *_SEASON_TEAM, "turn", F.count("*").over(before).alias("played"),
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(c) for c, v in gained.items()], *[v.alias(f"own_{c}") for c, v in gained.items()])
+
+    def standing(turn: F.Column, change: int, asked: bool, after: bool) -> F.Column:
+        """A standing that begins (``change`` 1) or ends (-1) with the match; the one it ends is the one asked about."""
+        values = [(F.col(c) + F.col(f"own_{c}") if after else F.col(c)).cast("long").alias(c) for c in gained]
+        return F.struct(turn.alias("turn"), F.lit(change).alias("change"), F.lit(asked).alias("asked"), *values)
+
+    ended, begun = standing(F.col("turn"), -1, True, False), standing(F.col("turn"), 1, False, True)
+    at_start = standing(F.lit(0), 1, False, False)
+    changes = sides.select("match_id", "venue", *_SEASON_TEAM, F.inline(
+        F.when(F.col("played") == 0, F.array(at_start, ended, begun)).otherwise(F.array(ended, begun))))
+    best_first = season.orderBy(F.desc("points"), F.desc("goal_diff"), F.desc("goals"), "team")
+    ranked = changes.withColumn("place", F.dense_rank().over(best_first) - 1)
+    ranked = ranked.withColumn("digits", F.length(F.hex(F.max("place").over(season))))
+    digits = ranked.select("match_id", "venue", "competition", "season", "turn", "change", "asked", "place", F.explode(F.sequence(F.lit(1), "digits")).alias("digit"))
+    block = F.floor(F.col("place") / F.pow(F.lit(16), "digit")).cast("long")
+    digits = digits.withColumns({"block": block, "value": F.floor(F.col("place") / F.pow(F.lit(16), F.col("digit") - 1)).cast("long") % 16})
+    earlier = Window.partitionBy("competition", "season", "digit", "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    ahead = [F.when(F.col("value") > v, F.coalesce(F.sum(F.when(F.col("value") == v, F.col("change"))).over(earlier), F.lit(0))).otherwise(0) for v in range(15)]
+    counted = digits.select("match_id", "venue", "asked", reduce(Column.__add__, ahead).alias("ahead")).filter("asked")
+    return counted.groupBy("match_id").agg(*[
+        (F.sum(F.when(F.col("venue") == side, F.col("ahead"))) + 1).cast("int").alias(f"{side}_position") for side in ("home", "away")])
 
 
 def head_to_head(history: DataFrame, n: int = FORM_N) -> DataFrame:
