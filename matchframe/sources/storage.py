@@ -13,6 +13,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,6 +156,35 @@ def materialize_if_absent(spark: SparkSession, base: str, build) -> tuple[DataFr
     return spark.read.parquet(path), built
 
 
+class PassingTables:
+    """Tables that ``materialize`` wrote in some steps of a job, to be deleted once later steps don't need them."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+    @contextmanager
+    def recorded(self) -> Iterator[None]:
+        """Take note of the tables that are written inside this block."""
+        _recording.append(self)
+        try:
+            yield
+        finally:
+            _recording.pop()
+
+    def keep_only_inputs(self, df: DataFrame) -> None:
+        """Delete all recorded tables but those that ``df`` reads."""
+        read = {part for file in df.inputFiles() for part in file.split("/")}
+        kept = [path for path in self.paths if path.rsplit("/", 1)[-1] in read]
+        for path in set(self.paths).difference(kept):
+            fs, hpath = _fs(df.sparkSession, path)
+            fs.delete(hpath, True)
+        self.paths = kept
+
+
+# The ``PassingTables`` that are being recorded.
+_recording: list[PassingTables] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint directory and read it back.
 
@@ -166,4 +197,6 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     fs, hpath = _fs(spark, path)
     fs.deleteOnExit(hpath)
+    if _recording:
+        _recording[-1].paths.append(path)
     return spark.read.parquet(path)
