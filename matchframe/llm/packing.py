@@ -154,12 +154,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_group: int = PIECES_PER_GR
 def pack_token_ids(pieces: DataFrame, capacity: int) -> DataFrame:
     """Like ``pack_pieces``, for pieces with their ``token_ids``, which join the finished places by row number.
 
-    Packing needs the lengths alone, so its groups never hold the tokens. The
-    rows of a sequence come back together, in order of offset.
+    Packing needs the lengths alone, so its groups never hold the tokens, which
+    are shuffled once. Rows come back in any order.
     """
     stored = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()))
     places = pack_pieces(stored.select("_piece", "length"), capacity).drop("length")
-    return stored.join(places, "_piece").drop("_piece").repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return stored.join(places, "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:

@@ -378,3 +378,18 @@ def test_nearest_vectors(spark):
         hits += len(set(own["vec_id"]) & set(np.lexsort((np.arange(3000), -np.round(scores, 9)))[:20]))
     assert len(found) == 3000 and hits / 3000 >= 0.9
     assert vectors.nearest_neighbours(table.where("vec_id > 4999"), table, 20).count() == 0
+
+
+def test_pipeline_packs_what_every_stage_keeps(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    texts = {r[0]: r[1] for r in ROWS if r[0] is not None}
+    lettered = {i for i, t in texts.items() if t and re.search(r"[^\W\d_]", t)}
+    assert {r.doc_id for r in found if r.doc_id is not None} <= lettered
+    assert len({5, 6} & {r.doc_id for r in found}) == 1  # equal texts: one stays
+    assert {4, 8, 11} <= {r.doc_id for r in found}
+    filled = Counter()
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id] and len(r.token_ids) == r.length
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= corpus_pipeline.SEQUENCE_TOKENS
