@@ -1,9 +1,8 @@
 """Blending forecasts into the fixture list and the prediction ledger.
 
-The ledger is an append-only series of versions: settling reads the newest
-complete version and writes the next, so a retried batch never corrupts the
-table a reader sees. Every join is keyed by the fixture key, never by row
-position.
+Settled ledgers are written as new versions beside the earlier ones, so a
+retried batch never corrupts the table a reader sees. Every join is keyed by
+the fixture key, never by row position.
 """
 
 from __future__ import annotations

@@ -50,7 +50,8 @@ def work_root(spark: SparkSession) -> str:
 
 def dataset_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Output location of table ``name`` derived from the inputs in ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    fs, folder = _fs(spark, data_dir)
+    tag = hashlib.sha1(fs.makeQualified(folder).toString().encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{tag}/{name}"
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from matchframe.plans.deliveries import load_csv_deliveries
 from matchframe.sources.csv_files import read_csv
-from matchframe.sources.storage import latest_version
+from matchframe.sources.storage import dataset_dir, latest_version
 from matchframe.sources.tables import SCHEMAS
 
 # Made-up deliveries; the second has its columns in another order and one that nobody asked for.
@@ -46,3 +46,10 @@ def test_missing_column_is_named(spark, tmp_path):
     (tmp_path / "short.csv").write_text("match_id,season\n1,2020-2021\n")
     with pytest.raises(ValueError, match="competition"):
         read_csv(spark, str(tmp_path / "short.csv"), SCHEMAS["match_results"])
+
+
+def test_outputs_follow_the_input_folder_not_the_working_directory(spark, tmp_path, monkeypatch):
+    here = dataset_dir(spark, str(tmp_path), "ledger")
+    monkeypatch.chdir(tmp_path)
+    assert dataset_dir(spark, f"file://{tmp_path}/", "ledger") == dataset_dir(spark, str(tmp_path), "ledger") == here
+    assert dataset_dir(spark, f"{tmp_path}/other", "ledger") != here
