@@ -93,19 +93,22 @@ def settle(ledger: DataFrame, played: DataFrame) -> DataFrame:
         & (F.col("prediction_status") == "pending")
         & F.col("_hg").isNotNull() & F.col("_ag").isNotNull()
     )
-    actual = result_from_goals("_hg", "_ag")
-    correct = F.col("predicted_result") == actual
-    out = joined.withColumns({
-        "actual_home_goals": F.when(settles, F.col("_hg")).otherwise(F.col("actual_home_goals")),
-        "actual_away_goals": F.when(settles, F.col("_ag")).otherwise(F.col("actual_away_goals")),
+    return _settled(joined, settles, "_hg", "_ag").select(*ledger.columns)
+
+
+def _settled(ledger: DataFrame, settles: F.Column, home_goals: str, away_goals: str) -> DataFrame:
+    """``ledger`` with goals, result, correctness and status set from the given goals where ``settles``."""
+    hg, ag = F.col(home_goals).cast("double"), F.col(away_goals).cast("double")
+    actual = result_from_goals(hg, ag)
+    correct = F.coalesce(F.col("predicted_result") == actual, F.lit(False))
+    return ledger.withColumns({
+        "actual_home_goals": F.when(settles, hg).otherwise(F.col("actual_home_goals")),
+        "actual_away_goals": F.when(settles, ag).otherwise(F.col("actual_away_goals")),
         "actual_result": F.when(settles, actual).otherwise(F.col("actual_result")),
-        "prediction_correct": F.when(settles, F.coalesce(correct, F.lit(False))).otherwise(
-            F.col("prediction_correct")),
-        "prediction_status": F.when(
-            settles, F.when(F.coalesce(correct, F.lit(False)), "correct").otherwise("incorrect")
-        ).otherwise(F.col("prediction_status")),
+        "prediction_correct": F.when(settles, correct).otherwise(F.col("prediction_correct")),
+        "prediction_status": F.when(settles, F.when(correct, "correct").otherwise("incorrect")).otherwise(
+            F.col("prediction_status")),
     })
-    return out.select(*ledger.columns)
 
 
 def summary(ledger: DataFrame, from_week: int = 1) -> DataFrame:
@@ -199,3 +202,45 @@ def calibration(ledger: DataFrame, placed: DataFrame) -> DataFrame:
         F.when(known, F.col("_picked")).alias("favourite_picked"), F.when(known, F.col("_won")).alias("favourite_won"),
         F.when(known, (F.col("_picked") - F.col("_won")) / F.col("settled")).alias("overconfidence"),
     )
+
+
+# What a carried ledger row holds: the forecast run it follows and the report that settled it.
+_RUN = "struct<created_at:timestamp,run_id:bigint,order:bigint,predicted_result:string>"
+_REPORT = "struct<reported_at:timestamp,feed_id:bigint,home_goals:int,away_goals:int>"
+
+
+def as_locked(ledger: DataFrame) -> DataFrame:
+    """The ledger ready to be carried through a season: no row follows a run or a report yet.
+
+    ``open`` marks the rows that may change: pending, and the lowest
+    ``ledger_row`` of their fixture key. ``locked_prediction`` keeps what each
+    row predicted when it was locked.
+    """
+    firsts = ledger.groupBy(*KEY).agg(F.min("ledger_row").alias("_first"))
+    is_open = (F.col("ledger_row") == F.col("_first")) & (F.col("prediction_status") == "pending")
+    return ledger.join(firsts, KEY, "left").select(
+        *ledger.columns, F.coalesce(is_open, F.lit(False)).alias("open"), F.col("predicted_result").alias("locked_prediction"),
+        F.lit(None).cast(_RUN).alias("run"), F.lit(None).cast(_REPORT).alias("report"))
+
+
+def carry(carried: DataFrame, forecasts: DataFrame, reports: DataFrame) -> DataFrame:
+    """One update of a carried ledger: open rows follow the last run before their match's first report, then settle.
+
+    ``reports`` holds at most one report per fixture key, its goals as numbers.
+    What a row held before takes part beside the new runs and reports, so it
+    makes no difference how many updates a season is divided into, nor whether
+    an earlier report arrives late.
+    """
+    news = reports.select(*KEY, F.struct("reported_at", "feed_id", "home_goals", "away_goals").cast(_REPORT).alias("_report"))
+    rows = carried.join(news, KEY, "left").withColumn("report", F.when(F.col("open"), F.least("report", "_report"))).drop("_report")
+    waiting = rows.filter("open").select(*KEY, "locked_at", F.col("report.reported_at").alias("_settled_at"))
+    runs = forecasts.select(*KEY, "created_at", "run_id", (-F.col("forecast_id")).alias("order"), "predicted_result")
+    in_time = runs.join(waiting, KEY).filter("created_at > locked_at AND (_settled_at IS NULL OR created_at < _settled_at)")
+    last = in_time.groupBy(*KEY, "locked_at").agg(
+        F.max(F.struct("created_at", "run_id", "order", "predicted_result")).cast(_RUN).alias("_last"))
+    held = F.when(F.col("report").isNull() | (F.col("run.created_at") < F.col("report.reported_at")), F.col("run"))
+    renewed = rows.join(last, [*KEY, "locked_at"], "left").withColumn("run", F.when(F.col("open"), F.greatest(held, "_last")))
+    prediction = F.when(F.col("run").isNotNull(), F.col("run.predicted_result")).otherwise(F.col("locked_prediction"))
+    return _settled(
+        renewed.withColumn("predicted_result", prediction), F.col("report").isNotNull(), "report.home_goals", "report.away_goals",
+    ).select(*carried.columns)
