@@ -18,16 +18,14 @@ PATTERNS = {
 }
 #: A word: letters (with their marks), joined by single hyphens or apostrophes.
 TERM = r"\p{L}[\p{L}\p{M}]*+(?:['\u2019-]\p{L}[\p{L}\p{M}]*+)*+"
-#: Weight, in documents, of what a word discloses elsewhere when its disclosure of one value is estimated.
-PRIOR_WEIGHT = 0.5
 #: Share of a value's information that a word may give away: above the first it is generalised, above the second removed.
 GENERALISE_ABOVE, REMOVE_ABOVE = 0.75, 0.9
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches, leftmost first and not overlapping, with offsets in characters (end exclusive)."""
+def pattern_spans(text: Column, kind: str, pattern: str, valid: Callable[[Column], Column]) -> Column:
+    """All ``valid`` matches, leftmost first and not overlapping, with offsets in characters (end exclusive)."""
     steps = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
@@ -35,9 +33,10 @@ def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
         begin = done["at"] + F.length(x["gap"])
         end = begin + F.coalesce(F.length(x["value"]), F.lit(0))
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).cast(_SPANS).alias("found"))
+        found = F.when(x["value"].isNotNull() & valid(x["value"]), F.concat(done["found"], F.array(span)).cast(_SPANS)).otherwise(done["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
-    found = F.filter(F.aggregate(steps, start, step, lambda done: done["found"]), lambda s: s["value"].isNotNull())
+    found = F.aggregate(steps, start, step, lambda done: done["found"])
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
 
@@ -50,19 +49,19 @@ def _luhn(digits: Column) -> Column:
 
 def identifier_spans(text: Column) -> Column:
     """E-mail addresses, IP addresses, payment cards and phone numbers in ``text``."""
-    digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
+    digits = lambda value: F.regexp_replace(value, "[^0-9]", "")
     small = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
     checks = {
-        "email": lambda s: F.lit(True),
-        "ip": lambda s: s["value"].rlike(rf"^{small}(?:\.{small}){{3}}$".replace("0*+", "0*")),
-        "card": lambda s: F.length(digits(s)).between(13, 19) & _luhn(F.right(digits(s), F.lit(20))),
-        "phone": lambda s: F.length(digits(s)).between(9, 15),
+        "email": lambda value: F.lit(True),
+        "ip": lambda value: value.rlike(rf"^{small}(?:\.{small}){{3}}$".replace("0*+", "0*")),
+        "card": lambda value: F.length(digits(value)).between(13, 19) & _luhn(F.right(digits(value), F.lit(20))),
+        "phone": lambda value: F.length(digits(value)).between(9, 15),
     }
-    return F.concat(*(F.filter(pattern_spans(text, kind, pattern), checks[kind]) for kind, pattern in PATTERNS.items()))
+    return F.concat(*(pattern_spans(text, kind, pattern, checks[kind]) for kind, pattern in PATTERNS.items()))
 
 
 def _term_spans(text: Column, told: Column) -> Column:
-    """Every place in ``text`` of the words in the map ``told`` (lower-case word to span kind)."""
+    """Every place in ``text`` of the words in the map ``told`` (lower-case word to span kind), by kind, then start."""
     steps = F.arrays_zip(F.split(text, TERM).alias("gap"), F.regexp_extract_all(text, F.lit(TERM), F.lit(0)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
@@ -74,36 +73,33 @@ def _term_spans(text: Column, told: Column) -> Column:
         found = F.when(kind.isNotNull(), F.concat(done["found"], F.array(span)).cast(_SPANS)).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.when(told.isNotNull(), F.aggregate(steps, start, step, lambda done: done["found"])).otherwise(F.array().cast(_SPANS))
+    return F.when(told.isNotNull(), F.array_sort(F.aggregate(steps, start, step, lambda done: done["found"]))).otherwise(F.array().cast(_SPANS))
 
 
 def rated_pairs(texts: DataFrame) -> DataFrame:
-    """How much each word gives away of each protected value it shares a text with: ``value``, ``term``, ``disclosure``.
+    """How much each word gives away of each protected value it keeps company with: ``value``, ``term``, ``disclosure``.
 
     ``texts`` has a row for each different text: ``_text``, its ``_values`` and
     its ``_terms``, both distinct. A word's share of a value is their pointwise
     mutual information divided by the value's own information: 1 means that the
-    word occurs nowhere else. As few texts prove little, the share is averaged,
-    weighted by the texts that have both, with what the word's other texts say:
-    how much oftener than any text they hold some protected value. Pairs that
-    cannot exceed ``GENERALISE_ABOVE`` whatever that says are left out.
+    word occurs nowhere else. Every word of a text stands beside that text's
+    values, so one text proves nothing: the first they share isn't counted as
+    evidence. Values and words of a single text therefore give no pairs, and pairs
+    that cannot exceed ``GENERALISE_ABOVE`` are left out.
     """
-    size = F.broadcast(texts.agg(F.count("*").alias("n"), F.avg((F.size("_values") > 0).cast("double")).alias("any")))
+    size = F.broadcast(texts.agg(F.count("*").alias("n")))
     words = texts.select((F.size("_values") > 0).cast("long").alias("has"), F.explode("_terms").alias("term"))
-    of_term = words.groupBy("term").agg(F.count("*").alias("of_term"), F.sum("has").alias("told")).where("told > 0")
+    of_term = words.groupBy("term").agg(F.count("*").alias("of_term"), F.sum("has").alias("told")).where("told > 1").drop("told")
     holding = texts.where(F.size("_values") > 0)
     values = holding.select("_text", F.explode("_values").alias("value"))
-    of_value = values.groupBy("value").agg(F.count("*").alias("of_value")).crossJoin(size).where("of_value < n")
-    least = GENERALISE_ABOVE - PRIOR_WEIGHT * (1 - GENERALISE_ABOVE)
-    most = F.pow("n", F.lit(1 - least)) * F.pow("of_value", F.lit(least)) + 1
+    of_value = values.groupBy("value").agg(F.count("*").alias("of_value")).crossJoin(size).where("of_value > 1 AND of_value < n")
+    most = (F.col("of_value") - 1) * F.pow(F.col("n") / F.col("of_value"), F.lit(1 - GENERALISE_ABOVE)) + 1
     held = values.join(of_value.withColumn("most", most), "value")
     beside = holding.select("_text", F.explode("_terms").alias("term")).join(of_term, "term")
     pairs = beside.join(held, (beside["_text"] == held["_text"]) & (F.col("of_term") <= F.col("most")))
-    both = pairs.groupBy("value", "term", "of_value", "of_term", "told", "n", "any").agg(F.count("*").alias("both"))
-    share = F.log(F.col("both") * F.col("n") / (F.col("of_value") * F.col("of_term"))) / F.log(F.col("n") / F.col("of_value"))
-    elsewhere = (F.col("told") - F.col("both") + F.col("any")) / (F.col("of_term") - F.col("both") + 1)
-    prior = F.when(F.col("any") < 1, F.greatest(F.lit(0.0), 1 - F.log(elsewhere) / F.log("any"))).otherwise(0.0)
-    return both.select("value", "term", ((F.col("both") * share + PRIOR_WEIGHT * prior) / (F.col("both") + PRIOR_WEIGHT)).alias("disclosure"))
+    both = pairs.groupBy("value", "term", "of_value", "of_term", "n").agg(F.count("*").alias("both")).where("both > 1")
+    share = F.log((F.col("both") - 1) * F.col("n") / (F.col("of_value") * F.col("of_term"))) / F.log(F.col("n") / F.col("of_value"))
+    return both.select("value", "term", share.alias("disclosure"))
 
 
 def disclosing_terms(texts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchframe.llm import components, language, mixing, near_duplicates, packing, privacy, quality, repeats, sharding, token_counts, vectors
@@ -103,6 +104,19 @@ def test_two_texts_are_enough_evidence_but_one_is_not(spark):
     assert not any("zorblax" in t for t in texts) and "quibbet" in texts[2] and texts[3:] == rest
 
 
+def test_words_beside_ever_different_addresses_stay(spark):
+    # Made up: rare words at random in texts that each hold an address of their own.
+    told = [f"common {' '.join(map(''.join, np.random.default_rng(i).choice(WORDS, (8, 2))))} user{i}@x.org" for i in range(60)]
+    texts = cleaned(spark, told + [f"common {prose(20, 50 + i)}" for i in range(200)])
+    assert texts[:60] == [t.rsplit(" ", 1)[0] + " <email>" for t in told]
+
+
+def test_added_spans_are_listed_by_kind_then_start(spark):
+    # Made up: a map of words to mark.
+    row = spark.sql("SELECT 'b a b a' AS text, map('a', 'term', 'b', 'context') AS told").select(privacy._term_spans(F.col("text"), F.col("told")).alias("s")).first()
+    assert [(s.kind, s.start) for s in row.s] == [("context", 0), ("context", 4), ("term", 2), ("term", 6)]
+
+
 def test_disclosing_words_are_found_by_letter_boundaries(spark):
     # Made up: names at the ends of a text, in brackets, with a hyphen or an apostrophe, and short ones.
     names = ["Zorblax", "李明", "Qu", "Anne-Zoe", "O'Zorb"]
