@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,27 +21,49 @@ from matchframe.sources.storage import materialize
 PIECES_PER_GROUP = 50_000
 #: Chunks of text whose tokens a Python worker remembers, twice over.
 REMEMBERED_CHUNKS = 250_000
+#: The first character that isn't a precomposed Latin letter or a sign; those before it never join with their neighbours.
+AFTER_LATIN = "\u0250"
+
 
 class _Tokens(dict):
     """Remembered token ids (little-endian unsigned 32-bit) by chunk of text.
 
     When it is full, what it holds becomes the older half: chunks found there
-    are taken over again, the others are forgotten with it.
+    are taken over again, the others are forgotten with it. Chunks of Latin
+    letters are put together from the parts that the tokenizer itself splits
+    them into, as far fewer parts than chunks are new.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.older = Tokenizer.from_str(tokenizer_json), {}
+        splits = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"]
+        self.parts = regex.compile(next(s["pattern"]["Regex"] for s in splits if s["type"] == "Split")).findall
+
+    def _missing(self, chunks: set[str]) -> list[str]:
+        """The chunks that neither half holds; those of the older half are taken over."""
+        new = []
+        for chunk in chunks.difference(self):
+            ids = self.older.get(chunk)
+            if ids is None:
+                new.append(chunk)
+            else:
+                self[chunk] = ids
+        return new
 
     def learn(self, chunks: set[str]) -> None:
-        """Tokenise the chunks not yet known, a thousand at a time as one spaced-out text."""
+        """Find the tokens of the chunks not yet known."""
         if len(self) > REMEMBERED_CHUNKS:
             self.older = dict(self)
             self.clear()
-        missing = [c for c in chunks if c not in self]
-        self.update((c, self.older[c]) for c in missing if c in self.older)
-        new = [c for c in missing if c not in self]
+        new = self._missing(chunks)
+        split = {c: self.parts(c.lower()) for c in new if c.isprintable() and (c.isascii() or max(c) < AFTER_LATIN)}
+        self._tokenise(self._missing({c for c in new if c not in split}.union(*split.values())))
+        self.update((c, b"".join([self[part] for part in parts])) for c, parts in split.items())
+
+    def _tokenise(self, new: list[str]) -> None:
+        """Tokenise chunks a thousand at a time as one spaced-out text."""
         for at in range(0, len(new), 1000):
             some = new[at : at + 1000]
             encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
@@ -60,8 +84,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_token
 
     Returns a row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32`` and, if asked for, the ``token_ids``. A missing text is an
-    empty one: a single token. The tokenizer must never join tokens across
-    white space, so that repeated words are tokenised once per worker.
+    empty one: a single token. The tokenizer must lower-case texts and split them
+    by a pattern that never crosses white space, so that repeated words are
+    tokenised once per worker.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
