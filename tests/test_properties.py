@@ -169,3 +169,6 @@ def test_match_position_in_small_and_very_large_seasons(spark):
     got = {r.match_id: (r.home_position, r.away_position)
            for r in feat.match_position(df).collect()}
     assert got == expected
+    # The large season is too much for one task here, the small one is not.
+    spread = feat.match_position(df, most_in_memory=100).collect()
+    assert {r.match_id: (r.home_position, r.away_position) for r in spread} == expected
