@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 from matchframe.operators import feed as fd
 from matchframe.operators import ledger as led
 from matchframe.plans.live import load_live
-from matchframe.sources.storage import dataset_dir, latest_version, write_new_version
+from matchframe.sources.storage import dataset_dir, latest_version, materialize, write_new_version
 from matchframe.sources.tables import SCHEMAS, read_table
 
 _REPORT_STATE = ["fixture_id", "feed_id", "hg", "ag", "reported_at"]
 
 
-def feed_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
-    """The result feed in ``data_dir`` as a stream: single Parquet files or folders of them."""
+def feed_stream(spark: SparkSession, data_dir: str, batch_bytes: int = 2**30) -> DataFrame:
+    """The result feed in ``data_dir`` as a stream: single Parquet files or folders of them.
+
+    Every batch writes whole tables, so it takes all waiting files up to ``batch_bytes``.
+    """
     return (
         spark.readStream.schema(SCHEMAS["result_feed"])
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{data_dir}/result_feed*.parquet")
     )
 
@@ -49,7 +52,7 @@ def _state(spark: SparkSession, base: str, empty: DataFrame) -> DataFrame:
 def stream_merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply reports to the live fixtures as they arrive; the latest valid report wins."""
     base = dataset_dir(spark, data_dir, "stream_merge")
-    f = load_live(spark, data_dir)
+    f = materialize(load_live(spark, data_dir))
     aliases = read_table(spark, data_dir, "team_aliases")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +94,7 @@ def stream_settle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     A row follows an earlier report that arrives after it was settled.
     """
     base = dataset_dir(spark, data_dir, "stream_ledger")
-    f = load_live(spark, data_dir)
+    f = materialize(load_live(spark, data_dir))
     aliases = read_table(spark, data_dir, "team_aliases")
     ledger0 = read_table(spark, data_dir, "prediction_ledger")
 
@@ -110,7 +113,7 @@ def stream_settle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team totals of the live season from the first valid report of each fixture."""
     base = dataset_dir(spark, data_dir, "stream_totals")
-    f = load_live(spark, data_dir)
+    f = materialize(load_live(spark, data_dir))
     aliases = read_table(spark, data_dir, "team_aliases")
     empty = f.limit(0).select(
         "fixture_id", F.lit(None).cast("long").alias("feed_id"), F.lit(None).cast("int").alias("hg"),
