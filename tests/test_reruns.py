@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import pages
 from matchframe.plans import history, live, model, season
 from matchframe.plans import pages as page_jobs
-from matchframe.sources.storage import latest_version, list_children, write_new_version
+from matchframe.sources.storage import dataset_dir, latest_version, list_children, versions, write_new_version
 from matchframe.streaming import feed_streams
 
 
@@ -60,6 +60,8 @@ def test_feed_in_a_folder_streams_like_one_file(spark, sf001, tmp_path):
     spark.read.parquet(os.path.join(sf001, "result_feed.parquet")).repartition(3).write.parquet(str(tmp_path / "result_feed.parquet"))
     one, many = (sorted(map(str, feed_streams.stream_team_totals(spark, d).collect())) for d in (sf001, str(tmp_path)))
     assert one and one == many
+    # Files that wait together are one batch, as each batch writes whole tables.
+    assert versions(spark, f"{dataset_dir(spark, str(tmp_path), 'stream_totals')}/counted") == [1]
 
 
 def test_a_rewritten_table_keeps_no_old_partition(spark, tmp_path):
