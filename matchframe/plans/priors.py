@@ -13,19 +13,19 @@ from matchframe.operators.history import latest_season
 from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
 from matchframe.plans.live import LIVE_FIXTURES_SQL, load_live
 from matchframe.sources.documents import read_documents, stored_competitions, write_documents
-from matchframe.sources.storage import dataset_dir
+from matchframe.sources.storage import dataset_dir, materialize
 
 CURVE_COLUMNS = ["competition", "team", "match_week", "goals_for", "goals_against", "goal_diff", "sample_size"]
 
 
 def goal_curve(spark: SparkSession, data_dir: str, n_seasons: int = 4, weeks: int | None = None) -> DataFrame:
     """Mean cumulative goals per team and week over each competition's latest seasons."""
-    return pr.goal_curve(load_history(spark, data_dir), n_seasons, weeks)
+    return pr.goal_curve(materialize(load_history(spark, data_dir)), n_seasons, weeks)
 
 
 def pair_prior(spark: SparkSession, data_dir: str, n_seasons: int = 4, up_to_date=None) -> DataFrame:
     """Mean goals of each team against each opponent at home and away, recent seasons."""
-    return pr.pair_prior(load_history(spark, data_dir), n_seasons, up_to_date)
+    return pr.pair_prior(materialize(load_history(spark, data_dir)), n_seasons, up_to_date)
 
 
 def _store_missing(spark: SparkSession, path: str, docs: DataFrame) -> None:
@@ -44,7 +44,7 @@ def build_historical_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     Competitions whose documents are already stored are skipped and their
     stored rows returned unchanged. Returns the stored goal-curve rows.
     """
-    h = load_history(spark, data_dir)
+    h = materialize(load_history(spark, data_dir))
     base = dataset_dir(spark, data_dir, "priors")
     _store_missing(spark, f"{base}/goal_curve", pr.curve_documents(pr.goal_curve(h, 4)))
     _store_missing(spark, f"{base}/pair_prior", pr.prior_documents(pr.pair_prior(h, 4)))
