@@ -39,7 +39,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = rule_scored_rows(spark, data_dir)
-    last = latest_season(load_history(spark, data_dir)).select("competition", "season")
+    last = latest_season(scored).select("competition", "season")
     latest_rows = scored.join(last, ["competition", "season"], "left_semi")
     return ev.accuracy_by(latest_rows, ["competition", "match_week"])
 
