@@ -139,6 +139,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_group: int = PIECES_PER_GR
     n_groups = max(1, round(stored.count() / per_group))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
+        _tokens.cache_clear()  # texts are tokenised by now
         sequence, offset = sum_of_squares(group["length"].to_numpy(), capacity)
         placed = group.assign(sequence_id=sequence * n_groups + group["_group"], offset=offset)
         return placed.sort_values(["sequence_id", "offset"], kind="stable").drop(columns=["_row", "_group"])
