@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import evaluation as ev
 from matchframe.operators.features import match_position
 from matchframe.operators.history import latest_season
-from matchframe.plans.features import MATCH_POSITION_SQL, feature_table
+from matchframe.plans.features import MATCH_POSITION_SQL, recent_features
 from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
 from matchframe.sources.storage import materialize
 
@@ -57,9 +57,8 @@ def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rows(spark: SparkSession, data_dir: str, season: str = "2024-2025", week: int = 20,
                n_seasons: int = 3, recent_weeks: int = 10, recent_weight: float = 1.5) -> DataFrame:
     """Feature rows of the hybrid split with role and weight; raises when the split is unusable."""
-    features = feature_table(spark, data_dir)
+    features = recent_features(spark, data_dir, n_seasons + 1, season)
     split = ev.hybrid_split(features, season, week, n_seasons, recent_weeks, recent_weight)
-    split = materialize(split)
     ev.check_split(split, features, season)
     return split
 
@@ -77,9 +76,7 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Expanding time-ordered cross-validation folds over the training rows."""
-    train = _training_rows(spark, data_dir)
-    dates = load_history(spark, data_dir).select("match_id", "date")
-    return ev.time_series_folds(train.join(dates, "match_id"), k)
+    return ev.time_series_folds(_training_rows(spark, data_dir), k)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
