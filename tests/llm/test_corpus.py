@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,14 @@ def test_repeated_strings_are_cut(docs, nothing, length):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_are_identified_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeats, "STRINGS_HELD", 500)
+    contexts = [{"bucket": k, "times": 1, "shares": 1 + k % 2, "low": 300 * k, "high": 300 * k + 299} for k in range(20)]
+    batch = pd.DataFrame({"print": [1, 2], "bytes": [len(LONG)] * 2, "text": [LONG] * 2, "contexts": [contexts] * 2})
+    parts = [part["ids"].str.len().sum() // 8 for part in repeats._identified(iter([batch]), 400)]
+    assert sum(parts) == 2 * 20 * 300 and max(parts) < 500 + 300
+
+
 def test_repeats_do_not_depend_on_stretches(monkeypatch):
     monkeypatch.setattr(repeats, "STRETCH", 1000)
     text = prose(900, 8).encode()
