@@ -19,7 +19,7 @@ def _score_each(spark, calls):
 
 
 def test_reports_score_each_match_once(spark):
-    for report in (ev.confusion,):
+    for report in (ev.confusion, ev.class_report):
         calls = spark.sparkContext.accumulator(0)
         found = report(_score_each(spark, calls)).collect()
         assert calls.value == 5
