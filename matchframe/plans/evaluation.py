@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import evaluation as ev
 from matchframe.operators.features import match_position
-from matchframe.operators.history import latest_season
+from matchframe.operators.history import last_n_seasons
 from matchframe.plans.features import MATCH_POSITION_SQL, recent_features
 from matchframe.plans.history import CLEAN_HISTORY_SQL, load_history
 from matchframe.sources.storage import materialize
 
 
-def rule_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Historical matches scored by the position rule; only positions are computed, not all 25 features."""
+def rule_scored_rows(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
+    """Historical matches scored by the position rule; only positions are computed, not all 25 features.
+
+    With ``latest_only`` these are the matches of each competition's latest
+    season. A position rests on its own season, so no other one is replayed.
+    """
     history = materialize(load_history(spark, data_dir))
+    if latest_only:
+        history = materialize(last_n_seasons(history, 1))
     positions = match_position(history).withColumn(
         "position_gap", F.abs(F.col("home_position") - F.col("away_position")))
     rows = history.select("match_id", "competition", "season", "match_week", "result").join(positions, "match_id")
@@ -38,10 +44,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = rule_scored_rows(spark, data_dir)
-    last = latest_season(scored).select("competition", "season")
-    latest_rows = scored.join(last, ["competition", "season"], "left_semi")
-    return ev.accuracy_by(latest_rows, ["competition", "match_week"])
+    return ev.accuracy_by(rule_scored_rows(spark, data_dir, latest_only=True), ["competition", "match_week"])
 
 
 def weekly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

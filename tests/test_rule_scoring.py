@@ -1,6 +1,7 @@
 """Reports on the position rule score each match once, and only the matches they are about."""
 
 from matchframe.operators import evaluation as ev
+from matchframe.plans import evaluation
 
 
 def _scored(spark):
@@ -30,3 +31,11 @@ def test_confusion_counts_every_cell(spark):
     found = {(r["competition"], r["actual"], r["predicted"]): r["count"] for r in ev.confusion(_scored(spark)).collect()}
     assert len(found) == 18
     assert {k: n for k, n in found.items() if n} == {("a", "H", "H"): 1, ("a", "H", "D"): 1, ("a", "D", "D"): 1, ("a", "A", "H"): 1}
+
+
+def test_weekly_accuracy_replays_the_latest_season_only(spark, sf001, monkeypatch):
+    seen, replay = [], evaluation.match_position
+    monkeypatch.setattr(evaluation, "match_position", lambda history: seen.append(history) or replay(history))
+    evaluation.weekly_accuracy(spark, sf001)
+    seasons = seen[0].select("competition", "season").distinct()
+    assert seasons.count() == seasons.select("competition").distinct().count() > 1
