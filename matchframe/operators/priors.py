@@ -32,26 +32,24 @@ def goal_curve(history: DataFrame, n_seasons: int = 4, weeks: int | None = None)
 def goals_through_week(history: DataFrame, horizon: DataFrame) -> DataFrame:
     """Goals and matches (``cgf``, ``cga``, ``cn``) of every team and season through each week up to the competition's ``weeks``.
 
-    Team-season-week sums are pre-aggregated, spread over a week grid per
-    team-season (a team-season has at most ``weeks`` rows) and accumulated with
-    a running window.
+    All matches of a team are brought together once. Each week with a match gives the
+    totals of the weeks up to the team's next one; weeks before its first count nothing.
     """
-    per_week = team_matches(history).groupBy("competition", "season", "team", "match_week").agg(
-        F.sum("goals_for").alias("gf"), F.sum("goals_against").alias("ga"), F.count("*").alias("n"))
-    team_seasons = per_week.select("competition", "season", "team").distinct().join(horizon, "competition")
-    grid = team_seasons.select(
-        "competition", "season", "team",
-        F.explode(F.sequence(F.lit(1), F.greatest(F.col("weeks"), F.lit(1)))).alias("match_week"),
-        "weeks",
-    ).filter(F.col("match_week") <= F.col("weeks"))
-    upto = Window.partitionBy("competition", "season", "team").orderBy("match_week").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return grid.join(per_week, ["competition", "season", "team", "match_week"], "left").select(
-        "competition", "season", "team", "match_week",
-        F.sum(F.coalesce("gf", F.lit(0))).over(upto).alias("cgf"),
-        F.sum(F.coalesce("ga", F.lit(0))).over(upto).alias("cga"),
-        F.sum(F.coalesce("n", F.lit(0))).over(upto).alias("cn"),
-    )
+    known = team_matches(history).join(F.broadcast(horizon), "competition").filter("weeks >= 1")
+    counted = F.col("match_week").between(1, F.col("weeks"))
+    sides = known.select(
+        "competition", "season", "team", "weeks", F.greatest(F.lit(1), F.least("match_week", "weeks")).alias("week"),
+        F.when(counted, F.col("goals_for")).otherwise(0).alias("gf"), F.when(counted, F.col("goals_against")).otherwise(0).alias("ga"),
+        counted.cast("int").alias("n")).repartition("competition", "team")
+    by_week = Window.partitionBy("competition", "season", "team").orderBy("week")
+    upto = by_week.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = sides.select(
+        "competition", "season", "team", "weeks", "week", F.lead("week").over(by_week).alias("next"), F.min("week").over(upto).alias("first"),
+        *[F.sum(c).over(upto).alias(f"c{c}") for c in ("gf", "ga", "n")]).filter("next IS NULL OR next > week")
+    begin = F.when(F.col("week") == F.col("first"), 1).otherwise(F.col("week"))
+    filled = totals.withColumn("match_week", F.explode(F.sequence(begin, F.coalesce(F.col("next") - 1, "weeks"))))
+    return filled.select("competition", "season", "team", "match_week", *[
+        F.when(F.col("match_week") >= F.col("week"), F.col(c)).otherwise(0).alias(c) for c in ("cgf", "cga", "cn")])
 
 
 def mean_goals(through_week: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,15 +62,22 @@ def mean_goals(through_week: DataFrame, keys: list[str]) -> DataFrame:
         F.avg(F.when(F.col("cn") > 0, F.col("cga"))).alias("ga"),
         F.count_if(F.col("cn") > 0).cast("int").alias("sample_size"),
     )
-    gf = F.coalesce(F.col("gf"), F.lit(0.0))
-    ga = F.coalesce(F.col("ga"), F.lit(0.0))
-    return agg.withColumn("match_week", F.col("match_week").cast("int")).select(
-        *keys,
-        F.bround(gf, 2).alias("goals_for"),
-        F.bround(ga, 2).alias("goals_against"),
-        F.bround(gf - ga, 2).alias("goal_diff"),
-        "sample_size",
-    )
+    return agg.withColumn("match_week", F.col("match_week").cast("int")).select(*keys, *_rounded_means(F.col("gf"), F.col("ga")), "sample_size")
+
+
+def _rounded_means(gf: F.Column, ga: F.Column) -> list[F.Column]:
+    gf, ga = F.coalesce(gf, F.lit(0.0)), F.coalesce(ga, F.lit(0.0))
+    return [F.bround(gf, 2).alias("goals_for"), F.bround(ga, 2).alias("goals_against"), F.bround(gf - ga, 2).alias("goal_diff")]
+
+
+def mean_goals_before(through_week: DataFrame, place: str, n_seasons: int) -> DataFrame:
+    """For each of the ``goals_through_week`` rows, the team's means through that week in the ``n_seasons`` seasons before.
+
+    ``place`` numbers a competition's seasons. Rows without a match in those seasons are left out.
+    """
+    before = Window.partitionBy("competition", "team", "match_week").orderBy(place).rangeBetween(-n_seasons, -1)
+    means = through_week.select("*", *[F.avg(F.when(F.col("cn") > 0, F.col(c))).over(before).alias(m) for c, m in (("cgf", "gf"), ("cga", "ga"))])
+    return means.filter("gf IS NOT NULL").select(*through_week.columns, *_rounded_means(F.col("gf"), F.col("ga")))
 
 
 def pair_prior(history: DataFrame, n_seasons: int = 4, up_to_date=None) -> DataFrame:
