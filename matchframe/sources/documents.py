@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.sources.storage import list_children
+from matchframe.sources.storage import TASKS_MOVE_FILES, list_children
 
 _DOC_SCHEMA = "value string, competition string"
 
@@ -20,6 +20,7 @@ def write_documents(docs: DataFrame, path: str, mode: str = "errorifexists") ->
         .selectExpr("doc AS value", "competition")
         .write.mode(mode)
         .partitionBy("competition")
+        .options(**TASKS_MOVE_FILES)
         .text(path)
     )
 
